@@ -23,3 +23,14 @@ def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None =
     """The stored publication table (or any Parquet table), whole or projected; rows unchanged."""
     df = spark.read.parquet(path)
     return df.select(*(columns or df.columns))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """``<tables_dir>/<name>.parquet`` (a file or a folder of files) as a streaming source."""
+    path = table_path(tables_dir, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.isDirectory(jvm_path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
