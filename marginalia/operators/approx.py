@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marginalia.functions.venues import DEFAULT_MIN_YEAR, DEFAULT_VENUES
 from marginalia.operators.bibliography import author_occurrences, venue_year_filter, with_venue
 from marginalia.operators.logs import load_samples
-from marginalia.session import checkpoint_root
+from marginalia.session import checkpoint_root, materialize
 
 HLL_LG_K = 14
 MG_COUNTERS = 2000
@@ -59,10 +59,10 @@ def heavy_hitters(names: DataFrame, fraction: float, k: int = MG_COUNTERS) -> Da
     reported when its estimate reaches ``(fraction - 1/(k+1)) * N``, so every name at or
     above ``fraction`` appears and none below ``fraction - 1/(k+1)`` does.
     """
-    # Summaries hold at most k + 1 rows per task; checkpointing them runs the summary pass
+    # Summaries hold at most k + 1 rows per task; writing them out runs the summary pass
     # once for both the total and the merge.
     summaries = names.select("author").mapInPandas(_misra_gries(k), "author string, est long")
-    summaries = summaries.checkpoint(eager=True)
+    summaries = materialize(summaries, "heavy-hitter-summaries")
     total = summaries.where(F.col("author").isNull()).agg(F.sum("est")).scalar()
     merged = summaries.where(F.col("author").isNotNull()).groupBy("author").agg(F.sum("est").alias("est"))
     threshold = (F.lit(fraction) - F.lit(1.0 / (k + 1))) * total

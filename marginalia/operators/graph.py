@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginalia.session import checkpoint_root
+from marginalia.session import checkpoint_root, materialize
 
 MAX_ROUNDS = 200
 
@@ -57,46 +57,48 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are re-linked to the smallest node of its neighbourhood."""
+    """Each node's larger neighbours are re-linked to the smallest node of its neighbourhood.
+    Input and output edges are (larger, smaller) pairs."""
     adj = _both_ways(edges)
     mins = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = adj.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    return (adj.where(F.col("v") > F.col("u")).join(mins, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours are re-linked to the smallest of them."""
-    adj = _both_ways(edges).where(F.col("v") < F.col("u"))
-    mins = adj.groupBy("u").agg(F.min("v").alias("m"))
-    linked = adj.join(mins, "u")
-    out = (linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
+    mins = edges.groupBy("u").agg(F.min("v").alias("m"))
+    linked = edges.join(mins, "u")
+    out = (linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
            .unionAll(mins.select("u", F.col("m").alias("v"))))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    return out.distinct()
 
 
-def _normalise(edges: DataFrame) -> DataFrame:
-    """Undirected edges as (larger, smaller), deduplicated."""
-    return edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one smaller neighbour and no node is both a
+    leaf and a centre: each component is then a star around its smallest name."""
+    roles = (edges.select(F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+             .unionAll(edges.select(F.col("v").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))))
+    bad = (roles.groupBy("node").agg(F.sum("leaf").alias("l"), F.sum("centre").alias("c"))
+           .where((F.col("l") > 1) | ((F.col("l") >= 1) & (F.col("c") >= 1))))
+    return bad.limit(1).count() == 0
 
 
 def coauthor_components(pubs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(author, component, component_size)``: component is the smallest name in it."""
-    spark = pubs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(pubs.sparkSession)
     names = pubs.select(_distinct_names().alias("names")).where(F.size("names") >= 1)
     nodes = names.select(F.explode("names").alias("author")).distinct()
+    # A star per paper: every other name links to the paper's smallest name.
     star = (names.where(F.size("names") >= 2)
-            .select(F.element_at("names", 1).alias("v"), F.explode(F.slice("names", 2, 1 << 30)).alias("u")))
-    edges = _normalise(star).checkpoint(eager=True)
+            .select(F.explode(F.slice("names", 2, 1 << 30)).alias("u"), F.element_at("names", 1).alias("v")))
+    edges = materialize(star.distinct(), "components-edges")
     for _ in range(max_rounds):
-        nxt = _normalise(_small_star(_normalise(_large_star(edges)))).checkpoint(eager=True)
-        changed = nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count()
-        edges = nxt
-        if changed == 0:
+        if _is_star_forest(edges):
             break
+        edges = materialize(_small_star(_large_star(edges)), "components-edges")
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    # Converged: every non-root node has exactly one edge, to its component's smallest name.
     label = edges.select(F.col("u").alias("author"), F.col("v").alias("component"))
     labelled = (nodes.join(label, "author", "left")
                 .select("author", F.coalesce("component", "author").alias("component")))
@@ -105,26 +107,28 @@ def coauthor_components(pubs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
 
 
 def author_hop_distance(pubs: DataFrame, seed: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(author, hops)`` for every name reachable from ``seed`` (breadth-first search)."""
-    spark = pubs.sparkSession
-    checkpoint_root(spark)
+    """``(author, hops)`` for every name reachable from ``seed`` (breadth-first search).
+
+    Each round expands the papers of the newest names that no earlier round expanded;
+    the per-round tables are written out, and the visited set is their union.
+    """
+    checkpoint_root(pubs.sparkSession)
     # The id is assigned per paper in its own projection, before the names are exploded.
     papers = pubs.select(F.monotonically_increasing_id().alias("row_id"), _distinct_names().alias("names"))
-    incidence = papers.select("row_id", F.explode("names").alias("author")).checkpoint(eager=True)
-    frontier = incidence.where(F.col("author") == seed).select("author").distinct()
-    visited = frontier.withColumn("hops", F.lit(0)).checkpoint(eager=True)
-    frontier = visited.select("author")
+    incidence = materialize(papers.select("row_id", F.explode("names").alias("author")), "hops-incidence")
+    frontier = materialize(incidence.where(F.col("author") == seed).select("author").distinct(), "hops-frontier")
+    visited = frontier.withColumn("hops", F.lit(0))
     seen_rows = None
     for hops in range(1, max_rounds + 1):
         rows = incidence.join(frontier, "author", "left_semi").select("row_id").distinct()
         if seen_rows is not None:
             rows = rows.join(seen_rows, "row_id", "left_anti")
-        rows = rows.checkpoint(eager=True)
-        seen_rows = rows if seen_rows is None else seen_rows.unionAll(rows).checkpoint(eager=True)
+        rows = materialize(rows, "hops-rows")
+        seen_rows = rows if seen_rows is None else seen_rows.unionAll(rows)
         reached = incidence.join(rows, "row_id", "left_semi").select("author").distinct()
-        new = reached.join(visited.select("author"), "author", "left_anti").checkpoint(eager=True)
+        new = materialize(reached.join(visited.select("author"), "author", "left_anti"), "hops-frontier")
         if new.limit(1).count() == 0:
             return visited
-        visited = visited.unionAll(new.withColumn("hops", F.lit(hops))).checkpoint(eager=True)
+        visited = visited.unionAll(new.withColumn("hops", F.lit(hops)))
         frontier = new
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")

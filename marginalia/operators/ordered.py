@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginalia.session import checkpoint_root
+from marginalia.session import checkpoint_root, materialize
 
 DEFAULT_BLOCK = 1 << 16
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -79,7 +79,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     checkpoint_root(spark)
     sort_exprs = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     marked = df.orderBy(*sort_exprs).withColumn("_mid", F.monotonically_increasing_id())
-    marked = marked.checkpoint(eager=True)
+    marked = materialize(marked, "rank")
     part = F.shiftright(F.col("_mid"), _PART_SHIFT)
     counts = marked.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -11,7 +11,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -61,3 +61,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage of iterative jobs (the files live on the cluster's shared storage,
+    so losing an executor loses nothing) and computes ``df`` exactly once.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
