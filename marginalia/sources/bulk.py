@@ -45,4 +45,7 @@ def cell_store_load(current: DataFrame, updates: DataFrame, store_root: str) ->
     inputs publish an identical snapshot.
     """
     merged = keyed_upsert(current, updates)
-    return versioned.publish(merged.repartition("family"), store_root, partition_by=["family"])
+    # The merge leaves rows hash-partitioned by cell; sorting inside each task (no further
+    # shuffle) writes at most one file per family per task, so a family holding most rows
+    # is still written by every task rather than by one.
+    return versioned.publish(merged.sortWithinPartitions("family", "row_key"), store_root, partition_by=["family"])

@@ -21,7 +21,7 @@ def merge_batch(batch: DataFrame, batch_id: int, initial_path: str, store_root:
     prev_path = versioned.latest_batch_before(spark, store_root, batch_id) or initial_path
     current = spark.read.parquet(prev_path)
     merged = keyed_upsert(current, batch)
-    versioned.publish_batch(merged.repartition("family"), store_root, batch_id)
+    versioned.publish_batch(merged.sortWithinPartitions("family", "row_key"), store_root, batch_id)
 
 
 def streaming_cell_upsert(updates_stream: DataFrame, initial_path: str, store_root: str, checkpoint: str,
