@@ -13,10 +13,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits follow row groups, so a small file written as one row group is read
+    by one task however many cores wait.  Such inputs are spread round-robin (a
+    deterministic redistribution); inputs with enough splits, as any large table has,
+    are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
