@@ -28,6 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the data files under ``path``: changes
+    whenever the table at ``path`` is rewritten."""
+    fs, p = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def new_version_name() -> str:
     return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 

@@ -106,3 +106,25 @@ def test_request_stream_over_batches_with_redelivery(spark, sf01, scratch):
     summary = read_output(spark, out, "summary", request_plans.OUTPUT_SCHEMAS["summary"])
     assert summary.count() == summary.select("request_id").distinct().count()
     assert_same_rows(summary, request_plans.REQUEST_STREAM_SQL, sf01)
+
+
+def test_request_stream_sees_table_rewrites(spark, sf01, scratch):
+    import datetime as dt
+    pubs = spark.read.parquet(f"{sf01}/publications.parquet")
+    pubs_root = f"{scratch}/pubs"
+    versioned.publish(pubs, pubs_root)
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    schema = request_plans.REQUEST_SCHEMA
+    at = dt.datetime(2024, 1, 1)
+    # Made-up requests: the same lookup before and after the table is rewritten.
+    spark.createDataFrame([(1, at, "author: tambesku")], schema).write.parquet(f"{src}/leg1")
+    start = lambda: request_stream(
+        spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src), pubs_root, out,
+        f"{scratch}/ckpt", trigger={"availableNow": True}, outputs=("author_counts",))
+    start().awaitTermination()
+    from marginalia.functions.matching import any_author_matches
+    versioned.publish(pubs.where(~any_author_matches("author", F.lit("tambesku"))), pubs_root)
+    spark.createDataFrame([(2, at, "author: tambesku")], schema).write.parquet(f"{src}/leg2")
+    start().awaitTermination()
+    got = dict(spark_rows(read_output(spark, out, "author_counts", request_plans.OUTPUT_SCHEMAS["author_counts"])))
+    assert got[1] > 0 and got[2] == 0
