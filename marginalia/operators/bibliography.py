@@ -142,3 +142,13 @@ def keyword_year_counts(pubs: DataFrame, stopwords: DataFrame, venues: Sequence[
     totals = counts.groupBy("year").agg(F.sum("n").alias("_total"))
     return (counts.join(totals, "year")
             .select("year", "word", "n", (F.col("n") / F.col("_total")).cast("double").alias("share")))
+
+
+def author_career(pubs: DataFrame) -> DataFrame:
+    """``(author, n_papers, first_year, last_year, n_years)`` per distinct name: papers
+    (rows naming the author at least once, repeats counted) and the span of known years."""
+    names = pubs.select("year", F.explode(F.array_distinct(F.filter("author", lambda a: a.isNotNull())))
+                        .alias("author"))
+    return names.groupBy("author").agg(
+        F.count(F.lit(1)).alias("n_papers"), F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"), F.count_distinct("year").alias("n_years"))

@@ -123,3 +123,18 @@ def log_lag(log_files: DataFrame, baseline: str) -> DataFrame:
     base = times.where(F.col("log_id") == baseline).select(F.max("mtime")).scalar()
     lag = (F.unix_seconds("mtime") - F.unix_seconds(base)).cast("long")
     return times.select("log_id", lag.alias("lag_s")).where(F.col("lag_s").isNotNull())
+
+
+def log_file_check(lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """``(log_id, n_copies, size_bytes, n_lines, line_bytes)`` for every log in either table:
+    copies and latest recorded size from the file metadata next to the lines and UTF-8
+    bytes (newlines included) actually collected, to spot empty, missing or truncated logs."""
+    collected = lines.groupBy("log_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.octet_length("line") + 1).cast("long").alias("line_bytes"))
+    files = log_files.groupBy("log_id").agg(F.count(F.lit(1)).alias("n_copies"),
+                                            F.max_by("size_bytes", "mtime").alias("size_bytes"))
+    joined = files.join(collected, "log_id", "full")
+    return joined.select("log_id", F.coalesce("n_copies", F.lit(0)).alias("n_copies"), "size_bytes",
+                         F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+                         F.coalesce("line_bytes", F.lit(0)).cast("long").alias("line_bytes"))

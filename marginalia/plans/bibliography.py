@@ -98,6 +98,11 @@ def report_sink(spark, tables_dir, report_path: str | None = None, k: int = 100)
     return read_report(spark, path)
 
 
+def author_career(spark, tables_dir) -> DataFrame:
+    """Papers and first, last and distinct publication years per author."""
+    return bib.author_career(_pubs(spark, tables_dir, "author", "year"))
+
+
 # Reference SQL (DuckDB dialect, tables as views) used by the tests.  DuckDB lower-cases
 # 'İ' to a plain 'i', unlike Unicode (and Spark), so the SQL spells that mapping out.
 VENUE_FILTER_SQL = """(year >= 2000 AND (contains(url, 'db/journals/pvldb') OR contains(url, 'db/conf/sigmod')
@@ -178,3 +183,12 @@ SELECT year, word, n, n / sum(n) OVER (PARTITION BY year) AS share FROM c
 REPORT_SINK_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS line_no, author || ': ' || CAST(n AS VARCHAR) AS line FROM ({TOP_AUTHORS_SQL})
 """
+
+AUTHOR_CAREER_SQL = """
+WITH n AS (SELECT DISTINCT p.rid, p.year, a.author FROM
+             (SELECT row_number() OVER () AS rid, year, author FROM publications) p,
+             unnest(p.author) AS a(author) WHERE a.author IS NOT NULL)
+SELECT author, count(*) AS n_papers, min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT year) AS n_years
+FROM n GROUP BY author
+"""

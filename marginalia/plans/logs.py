@@ -87,6 +87,11 @@ def log_lag_report(spark, tables_dir, baseline: str = DEFAULT_BASELINE, out_root
     return versioned.read_current(spark, root)
 
 
+def log_file_check(spark, tables_dir) -> DataFrame:
+    """Recorded copies and sizes of each log file next to the lines actually collected."""
+    return logs.log_file_check(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
 # Reference SQL (DuckDB).
 _N = r"[0-9]+(?:\.[0-9]+)?"
 _SAMPLE_RE = rf"(?s) *[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}} up .*load average: {_N}, {_N}, {_N}"
@@ -147,3 +152,12 @@ WITH t AS (SELECT log_id, date_trunc('minute', max(mtime)) AS m FROM log_files G
 SELECT t.log_id, CAST(epoch(t.m) - epoch(b.m) AS BIGINT) AS lag_s
 FROM t, (SELECT m FROM t WHERE log_id = '{DEFAULT_BASELINE}') b
 """
+
+LOG_FILE_CHECK_SQL = """
+WITH c AS (SELECT log_id, count(*) AS n_lines, CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS line_bytes
+           FROM uptime_lines GROUP BY log_id),
+f AS (SELECT log_id, count(*) AS n_copies, arg_max(size_bytes, mtime) AS size_bytes FROM log_files GROUP BY log_id)
+SELECT coalesce(f.log_id, c.log_id) AS log_id, coalesce(f.n_copies, 0) AS n_copies, f.size_bytes,
+       coalesce(c.n_lines, 0) AS n_lines, coalesce(c.line_bytes, 0) AS line_bytes
+FROM f FULL OUTER JOIN c ON f.log_id = c.log_id
+"""

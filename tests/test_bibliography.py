@@ -18,6 +18,7 @@ CASES = [
     ("venue_year_paper_counts", plans.VENUE_YEAR_PAPER_COUNTS_SQL),
     ("keyword_year_counts", plans.KEYWORD_YEAR_COUNTS_SQL),
     ("report_sink", plans.REPORT_SINK_SQL),
+    ("author_career", plans.AUTHOR_CAREER_SQL),
 ]
 
 

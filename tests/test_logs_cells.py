@@ -18,6 +18,7 @@ LOG_CASES = [
     ("file_mtime_scan", logs.FILE_MTIME_SCAN_SQL),
     ("log_lag", logs.LOG_LAG_SQL),
     ("log_lag_report", logs.LOG_LAG_SQL),
+    ("log_file_check", logs.LOG_FILE_CHECK_SQL),
 ]
 
 CELL_CASES = [
