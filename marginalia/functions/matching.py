@@ -32,11 +32,3 @@ def all_needles_match(authors, needles) -> Column:
     return F.coalesce(
         F.forall(_col(needles), lambda n: any_author_matches(authors, n)), F.lit(False)
     ) & F.coalesce(F.size(authors) > 0, F.lit(False))
-
-
-def needle_literal(needle: str) -> Column:
-    return F.lit(needle)
-
-
-def needles_literal(needles) -> Column:
-    return F.array(*[F.lit(n) for n in needles])

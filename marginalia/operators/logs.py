@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginalia.functions.uptime import is_sample, parse_sample_columns
+from marginalia.functions.uptime import clock_seconds, is_sample, load_value, parse_sample_columns
 from marginalia.operators.ordered import DEFAULT_BLOCK, previous_row
 
 LOAD_METRICS = ("load1", "load5", "load15")
@@ -35,23 +35,16 @@ def nth_lines(lines: DataFrame, start: int = 2, step: int = 2) -> DataFrame:
         "log_id", "line_no", "line")
 
 
-def _sample_line_no() -> Column:
-    return F.when(is_sample("line"), F.col("line_no"))
-
-
-def _clock() -> Column:
-    return parse_sample_columns("line")[0]
-
-
 def _span() -> Column:
-    """Clock of the last sample by line number minus clock of the first (null without samples)."""
-    order = _sample_line_no()
-    return (F.max_by(_clock(), order) - F.min_by(_clock(), order)).cast("long")
+    """Clock of the last sample by line number minus clock of the first (null without samples).
+    Non-sample lines have a null ordering value, which ``max_by`` and ``min_by`` skip."""
+    order = F.when(is_sample("line"), F.col("line_no"))
+    clock = clock_seconds("line")
+    return (F.max_by(clock, order) - F.min_by(clock, order)).cast("long")
 
 
 def _metric(metric: str) -> Column:
-    names = ("clock_s",) + LOAD_METRICS
-    return dict(zip(names, parse_sample_columns("line")))[metric]
+    return load_value("line", LOAD_METRICS.index(metric) + 1)
 
 
 def _even_chars() -> Column:
