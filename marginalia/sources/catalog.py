@@ -13,22 +13,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer partitions than the cluster has cores.
+SPREAD_BYTES_PER_TASK = 256 * 1024
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jvm_path).getLength())
+
+
+def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than its size warrants.
 
     Parquet splits follow row groups, so a small file written as one row group is read
     by one task however many cores wait.  Such inputs are spread round-robin (a
-    deterministic redistribution); inputs with enough splits, as any large table has,
-    are returned unchanged.
+    deterministic redistribution) over about one task per ``SPREAD_BYTES_PER_TASK`` of
+    stored data, at most one per core; tiny tables stay in one task, and large tables,
+    which have many splits, are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    wanted = max(1, min(cores, stored_bytes // SPREAD_BYTES_PER_TASK))
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df.select(*columns) if columns else df)
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
+    return spread(df.select(*columns) if columns else df, _stored_bytes(spark, path))
 
 
 def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
