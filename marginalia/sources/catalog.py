@@ -17,9 +17,13 @@ SPREAD_BYTES_PER_TASK = 256 * 1024
 
 
 def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(jvm_path).getLength())
+    """Bytes stored under ``path``; 0 when the file system cannot be asked (no spreading)."""
+    try:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(jvm_path).getLength())
+    except Exception:
+        return 0
 
 
 def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
@@ -31,6 +35,8 @@ def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
     stored data, at most one per core; tiny tables stay in one task, and large tables,
     which have many splits, are returned unchanged.
     """
+    if stored_bytes < 2 * SPREAD_BYTES_PER_TASK:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(1, min(cores, stored_bytes // SPREAD_BYTES_PER_TASK))
     return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df

@@ -1,10 +1,12 @@
 """Versioned table folders: replace a table atomically, without deleting anything.
 
-A table root holds one sub-folder per version (``v=<epoch-ms>-<id>`` for batch
-writes, ``batch=<id>`` for stream micro-batches).  A version counts once Spark
-has written its ``_SUCCESS`` marker, so readers always see the newest *complete*
-version, even while a new one is being written.  Old versions are left in place
-for retention tooling to manage.
+A table root holds one sub-folder per version: ``v=<epoch-ms>-<id>`` for batch
+writes, ``batch=<id>/a=<epoch-ms>-<id>`` (one folder per attempt) for stream
+micro-batches.  A version counts once Spark has written its ``_SUCCESS`` marker, so
+readers always see the newest *complete* version, even while a new one is being
+written; a micro-batch's output is its first complete attempt, so a replayed batch
+neither duplicates nor overwrites anything.  Old versions and abandoned attempts are
+left in place for retention tooling to manage.
 """
 
 from __future__ import annotations
@@ -48,29 +50,51 @@ def batch_version_name(batch_id: int) -> str:
     return f"batch={int(batch_id):012d}"
 
 
-def committed_versions(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
-    """Names of complete versions under ``root``, oldest first."""
+def _complete(fs, path) -> bool:
+    return bool(fs.exists(path.suffix("/" + SUCCESS)))
+
+
+def _committed(spark: SparkSession, root: str, prefix: str = "") -> list[tuple[str, str]]:
+    """``(name, path)`` of complete versions under ``root``, oldest first."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    names = []
+    out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and "=" in name and name.startswith(prefix):
-            if fs.exists(status.getPath().suffix("/" + SUCCESS)):
-                names.append(name)
-    return sorted(names)
+        if not (status.isDirectory() and "=" in name and name.startswith(prefix)):
+            continue
+        if name.startswith("batch="):
+            attempts = sorted((a.getPath().getName(), a.getPath()) for a in fs.listStatus(status.getPath())
+                              if a.isDirectory() and _complete(fs, a.getPath()))
+            if attempts:
+                out.append((name, attempts[0][1].toString()))
+        elif _complete(fs, status.getPath()):
+            out.append((name, status.getPath().toString()))
+    return sorted(out)
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Names of complete versions under ``root``, oldest first."""
+    return [name for name, _ in _committed(spark, root, prefix)]
 
 
 def current_path(spark: SparkSession, root: str, prefix: str = "") -> str | None:
-    names = committed_versions(spark, root, prefix)
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+    versions = _committed(spark, root, prefix)
+    return versions[-1][1] if versions else None
 
 
 def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
     limit = batch_version_name(batch_id)
-    names = [n for n in committed_versions(spark, root, "batch=") if n < limit]
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+    paths = [path for name, path in _committed(spark, root, "batch=") if name < limit]
+    return paths[-1] if paths else None
+
+
+def batch_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The complete output of micro-batch ``batch_id``, if it has one."""
+    name = batch_version_name(batch_id)
+    found = [path for n, path in _committed(spark, root, name) if n == name]
+    return found[0] if found else None
 
 
 def _writer(df: DataFrame, fmt: str, partition_by, mode: str) -> DataFrameWriter:
@@ -89,13 +113,14 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by=None) -
 
 def publish_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
                   partition_by=None) -> str:
-    """Write one micro-batch's version.  A replayed batch whose version is already
-    complete is skipped; an incomplete attempt of the same batch is overwritten."""
+    """Write one micro-batch's version.  A replayed batch whose output is already
+    complete is skipped; otherwise the batch is written as a new attempt folder."""
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{batch_version_name(batch_id)}"
-    if exists(spark, path + "/" + SUCCESS):
-        return path
-    _writer(df, fmt, partition_by, "overwrite").save(path)
+    done = batch_path(spark, root, batch_id)
+    if done:
+        return done
+    path = f"{root.rstrip('/')}/{batch_version_name(batch_id)}/a={new_version_name()[2:]}"
+    _writer(df, fmt, partition_by, "errorifexists").save(path)
     return path
 
 
@@ -112,7 +137,7 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=No
 
 def read_all_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet") -> DataFrame:
     """Union of all complete micro-batch versions (empty with ``schema`` if none)."""
-    paths = [f"{root.rstrip('/')}/{n}" for n in committed_versions(spark, root, "batch=")]
+    paths = [path for _, path in _committed(spark, root, "batch=")]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).schema(schema).load(paths)

@@ -89,3 +89,15 @@ def test_reader_sees_newest_complete_version(spark, scratch):
     versioned.publish(spark.range(5), root)
     os.makedirs(os.path.join(root, "v=9999999999999-unfinished"))  # a write still in progress
     assert versioned.read_current(spark, root).count() == 5
+
+
+def test_replayed_batch_keeps_first_complete_attempt(spark, scratch):
+    root = os.path.join(scratch, "stream-out")
+    os.makedirs(os.path.join(root, "batch=000000000000", "a=0000000000000-dead"))  # an abandoned attempt
+    first = versioned.publish_batch(spark.range(3), root, 0)
+    again = versioned.publish_batch(spark.range(7), root, 0)
+    assert first == again
+    versioned.publish_batch(spark.range(5), root, 1)
+    assert versioned.committed_versions(spark, root, "batch=") == ["batch=000000000000", "batch=000000000001"]
+    assert versioned.read_all_batches(spark, root, "id long").count() == 8
+    assert spark.read.parquet(versioned.latest_batch_before(spark, root, 1)).count() == 3
