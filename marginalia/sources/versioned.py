@@ -121,7 +121,7 @@ def publish_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
         return done
     path = f"{root.rstrip('/')}/{batch_version_name(batch_id)}/a={new_version_name()[2:]}"
     _writer(df, fmt, partition_by, "errorifexists").save(path)
-    return path
+    return batch_path(spark, root, batch_id) or path
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=None,
