@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginalia.operators import logs
 from marginalia.session import work_path
 from marginalia.sources import versioned
 from marginalia.sources.catalog import read_table
+from marginalia.sources.text_files import file_mtimes, numbered_lines
 
 DEFAULT_BASELINE = "wrk-0000-20230101"
 
@@ -92,6 +94,30 @@ def log_file_check(spark, tables_dir) -> DataFrame:
     return logs.log_file_check(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def raw_log_lines(spark: SparkSession, logs_path: str) -> DataFrame:
+    """``(log_id, line_no, line)`` from raw log files; ``log_id`` is the file name without
+    its extension, lines are numbered per file in file order."""
+    lines = numbered_lines(spark, logs_path)
+    log_id = F.regexp_extract("path", r"([^/]*?)(\.[^./]*)?$", 1)
+    return lines.select(log_id.alias("log_id"), "line_no", "line")
+
+
+def ingest_log_files(spark: SparkSession, logs_path: str, out_root: str) -> DataFrame:
+    """Raw log files to typed samples (``<out>/samples``) and rejects (``<out>/rejects``)."""
+    lines = raw_log_lines(spark, logs_path)
+    versioned.publish(logs.load_samples(lines), f"{out_root}/samples")
+    versioned.publish(logs.reject_lines(lines), f"{out_root}/rejects")
+    return versioned.read_current(spark, f"{out_root}/samples")
+
+
+def log_files_from_disk(spark: SparkSession, logs_path: str) -> DataFrame:
+    """``(log_id, host, mtime, size_bytes)`` of raw log files named ``<host>-<yyyymmdd>...``."""
+    files = file_mtimes(spark, logs_path)
+    log_id = F.regexp_extract("path", r"([^/]*?)(\.[^./]*)?$", 1)
+    host = F.regexp_extract(log_id, r"^(.*)-[0-9]{8}(-[0-9]+)?$", 1)
+    return files.select(log_id.alias("log_id"), host.alias("host"), "mtime", "size_bytes")
+
+
 # Reference SQL (DuckDB).
 _N = r"[0-9]+(?:\.[0-9]+)?"
 _SAMPLE_RE = rf"(?s) *[0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}} up .*load average: {_N}, {_N}, {_N}"

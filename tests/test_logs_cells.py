@@ -44,3 +44,27 @@ def test_logs_match_reference_sql(spark, request, which, name, sql):
 def test_cells_match_reference_sql(spark, request, which, name, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(getattr(cells, name)(spark, tables_dir), sql, tables_dir)
+
+
+def test_raw_log_files(spark, scratch):
+    import os
+    from marginalia.operators.logs import log_lag
+    # Made-up raw logs: two hosts, one with an error line.
+    a = [" 10:00:00 up 5 min,  1 user,  load average: 0.00, 0.10, 0.05",
+         "-bash: uptime: command not found",
+         " 10:00:20 up 5 min,  1 user,  load average: 0.20, 0.00, 0.05"]
+    b = [" 10:00:00 up 1 day,  2:00,  3 users,  load average: 1.00, 2.00, 3.00"]
+    for name, lines, mtime in (("wrk-1-20240101.log", a, 1_700_000_050), ("wrk-2-20240101.log", b, 1_700_001_070)):
+        path = os.path.join(scratch, name)
+        with open(path, "w") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(path, (mtime, mtime))
+    samples = logs.ingest_log_files(spark, os.path.join(scratch, "*.log"), os.path.join(scratch, "out"))
+    got = sorted((r.log_id, r.line_no, r.clock_s, r.load5) for r in samples.collect())
+    assert got == [("wrk-1-20240101", 1, 36000, 0.1), ("wrk-1-20240101", 3, 36020, 0.0),
+                   ("wrk-2-20240101", 1, 36000, 2.0)]
+    files = logs.log_files_from_disk(spark, os.path.join(scratch, "*.log"))
+    assert sorted((r.log_id, r.host) for r in files.collect()) == [("wrk-1-20240101", "wrk-1"),
+                                                                  ("wrk-2-20240101", "wrk-2")]
+    lag = dict((r.log_id, r.lag_s) for r in log_lag(files, "wrk-1-20240101").collect())
+    assert lag == {"wrk-1-20240101": 0, "wrk-2-20240101": 1020}
