@@ -32,10 +32,15 @@ def _winners(writes: DataFrame) -> DataFrame:
                                          F.count(F.lit(1)).alias("_n_writes"))
 
 
+def newest_per_cell(writes: DataFrame) -> DataFrame:
+    """One row per cell of ``writes``: its winning write."""
+    w = _winners(writes.select(*CELL_COLUMNS))
+    return w.select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.write_ts").alias("write_ts"))
+
+
 def keyed_upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per cell: its winning write.  Idempotent, and the inputs may be swapped."""
-    w = _winners(all_writes(current, updates))
-    return w.select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.write_ts").alias("write_ts"))
+    return newest_per_cell(all_writes(current, updates))
 
 
 def cell_value_decode(merged: DataFrame) -> DataFrame:

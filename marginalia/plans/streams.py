@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginalia.session import work_path
 from marginalia.sources import versioned
 from marginalia.sources.catalog import stream_table, table_path
-from marginalia.streaming.cells import streaming_cell_upsert as start_cell_upsert
+from marginalia.streaming.cells import read_cell_store, streaming_cell_upsert as start_cell_upsert
 from marginalia.streaming.logs import streaming_log_stats as start_log_stats
 from marginalia.streaming.rankings import streaming_top_authors as start_top_authors
 
@@ -42,5 +42,4 @@ def streaming_cell_upsert(spark: SparkSession, tables_dir: str, out_root: str |
                           table_path(tables_dir, "cells"), f"{root}/store", f"{root}/_checkpoint",
                           trigger=AVAILABLE_NOW)
     q.awaitTermination()
-    current = versioned.current_path(spark, f"{root}/store", prefix="batch=") or table_path(tables_dir, "cells")
-    return spark.read.parquet(current).select("family", "row_key", "col_name", "value", "write_ts")
+    return read_cell_store(spark, f"{root}/store", table_path(tables_dir, "cells"))

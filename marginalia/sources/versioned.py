@@ -54,7 +54,7 @@ def _complete(fs, path) -> bool:
     return bool(fs.exists(path.suffix("/" + SUCCESS)))
 
 
-def _committed(spark: SparkSession, root: str, prefix: str = "") -> list[tuple[str, str]]:
+def committed_paths(spark: SparkSession, root: str, prefix: str = "") -> list[tuple[str, str]]:
     """``(name, path)`` of complete versions under ``root``, oldest first."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -76,24 +76,24 @@ def _committed(spark: SparkSession, root: str, prefix: str = "") -> list[tuple[s
 
 def committed_versions(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     """Names of complete versions under ``root``, oldest first."""
-    return [name for name, _ in _committed(spark, root, prefix)]
+    return [name for name, _ in committed_paths(spark, root, prefix)]
 
 
 def current_path(spark: SparkSession, root: str, prefix: str = "") -> str | None:
-    versions = _committed(spark, root, prefix)
+    versions = committed_paths(spark, root, prefix)
     return versions[-1][1] if versions else None
 
 
 def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
     limit = batch_version_name(batch_id)
-    paths = [path for name, path in _committed(spark, root, "batch=") if name < limit]
+    paths = [path for name, path in committed_paths(spark, root, "batch=") if name < limit]
     return paths[-1] if paths else None
 
 
 def batch_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
     """The complete output of micro-batch ``batch_id``, if it has one."""
     name = batch_version_name(batch_id)
-    found = [path for n, path in _committed(spark, root, name) if n == name]
+    found = [path for n, path in committed_paths(spark, root, name) if n == name]
     return found[0] if found else None
 
 
@@ -137,7 +137,7 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=No
 
 def read_all_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet") -> DataFrame:
     """Union of all complete micro-batch versions (empty with ``schema`` if none)."""
-    paths = [path for _, path in _committed(spark, root, "batch=")]
+    paths = [path for _, path in committed_paths(spark, root, "batch=")]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).schema(schema).load(paths)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginalia.plans import bibliography, cells, logs, streams
 from marginalia.plans import requests as request_plans
 from marginalia.sources import versioned
-from marginalia.streaming.cells import streaming_cell_upsert
+from marginalia.streaming.cells import read_cell_store, streaming_cell_upsert
 from marginalia.streaming.logs import streaming_log_stats
 from marginalia.streaming.rankings import streaming_top_authors
 from marginalia.streaming.requests import read_output, request_stream
@@ -85,8 +85,10 @@ def test_cell_upsert_over_batches_and_restart(spark, sf01, scratch):
     store, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
     run_in_two_legs(spark, lambda: streaming_cell_upsert(
         staged_stream(spark, src, parts, streams.CELL_SCHEMA), f"{sf01}/cells.parquet", store, ckpt,
-        trigger={"availableNow": True}), parts, src)
-    assert_same_rows(versioned.read_current(spark, store, prefix="batch="), cells.KEYED_UPSERT_SQL, sf01)
+        trigger={"availableNow": True}, compact_every=3), parts, src)
+    assert versioned.committed_versions(spark, f"{store}/snapshots", "batch=") == ["batch=000000000002"]
+    assert len(versioned.committed_versions(spark, f"{store}/deltas", "batch=")) == 4
+    assert_same_rows(read_cell_store(spark, store, f"{sf01}/cells.parquet"), cells.KEYED_UPSERT_SQL, sf01)
 
 
 def test_request_stream_over_batches_with_redelivery(spark, sf01, scratch):
