@@ -9,7 +9,7 @@ from marginalia.session import work_path
 from marginalia.sources import versioned
 from marginalia.sources.catalog import stream_table, table_path
 from marginalia.streaming.cells import read_cell_store, streaming_cell_upsert as start_cell_upsert
-from marginalia.streaming.logs import streaming_log_stats as start_log_stats
+from marginalia.streaming.logs import read_log_stats, streaming_log_stats as start_log_stats
 from marginalia.streaming.rankings import streaming_top_authors as start_top_authors
 
 PUBLICATION_SCHEMA = "pub_id string, title string, author array<string>, year int, url string"
@@ -33,7 +33,7 @@ def streaming_log_stats(spark: SparkSession, tables_dir: str, out_root: str | No
     q = start_log_stats(stream_table(spark, tables_dir, "uptime_lines", LINE_SCHEMA),
                         f"{root}/stats", f"{root}/_checkpoint", trigger=AVAILABLE_NOW)
     q.awaitTermination()
-    return versioned.read_current(spark, f"{root}/stats", prefix="batch=")
+    return read_log_stats(spark, f"{root}/stats")
 
 
 def streaming_cell_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -1,17 +1,10 @@
 """Merging streamed cell updates into the stored cell table, batch by batch.
 
-The store is kept merge-on-read, so a micro-batch costs its own size rather than the
-store's:
-
-* every batch publishes its writes reduced to one winning row per cell, as a *delta*
-  (``<store>/deltas/batch=<id>``);
-* every ``compact_every``-th batch also folds the newest snapshot (or the initial
-  table) and the deltas since it into a new *snapshot* (``<store>/snapshots/batch=<id>``);
-* readers merge the newest snapshot with the deltas after it.
-
-The newest-write-wins rule is associative, commutative and idempotent, so the batch
-split, replays and the compaction schedule never change the merged table; a replayed
-batch finds its outputs complete and skips them.
+The store is a :class:`~marginalia.streaming.keyed_store.KeyedStore` that starts as
+the initial cell table: each batch publishes its writes reduced to one winning row
+per cell, and snapshots are folded every few batches.  The newest-write-wins rule is
+associative, commutative and idempotent, so the batch split, replays and the
+compaction schedule never change the merged table.
 """
 
 from __future__ import annotations
@@ -20,55 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marginalia.operators.cells import CELL_COLUMNS, newest_per_cell
-from marginalia.sources import versioned
-
-DEFAULT_COMPACT_EVERY = 8
-
-
-def _batch_id(name: str) -> int:
-    return int(name.split("=", 1)[1])
+from marginalia.streaming.keyed_store import DEFAULT_COMPACT_EVERY, KeyedStore
 
+CELL_SCHEMA = "family string, row_key string, col_name string, value binary, write_ts bigint"
 
-def _state_before(spark: SparkSession, store_root: str, initial_path: str, batch_id: int):
-    """(base path, delta paths) that together hold every write before ``batch_id``."""
-    snapshot = versioned.latest_batch_before(spark, f"{store_root}/snapshots", batch_id)
-    snaps = [n for n in versioned.committed_versions(spark, f"{store_root}/snapshots", "batch=")
-             if _batch_id(n) < batch_id]
-    since = _batch_id(snaps[-1]) if snaps else -1
-    deltas = [p for n, p in versioned.committed_paths(spark, f"{store_root}/deltas", "batch=")
-              if since < _batch_id(n) < batch_id]
-    return snapshot or initial_path, deltas
 
-
-def _merged(spark: SparkSession, base: str, deltas: list[str]) -> DataFrame:
-    writes = spark.read.parquet(base).select(*CELL_COLUMNS)
-    for p in deltas:
-        writes = writes.unionByName(spark.read.parquet(p).select(*CELL_COLUMNS))
-    return newest_per_cell(writes)
-
-
-def merge_batch(batch: DataFrame, batch_id: int, initial_path: str, store_root: str,
-                compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
-    spark = batch.sparkSession
-    delta = newest_per_cell(batch)
-    versioned.publish_batch(delta.sortWithinPartitions("family", "row_key"), f"{store_root}/deltas", batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        base, deltas = _state_before(spark, store_root, initial_path, batch_id + 1)
-        snapshot = _merged(spark, base, deltas)
-        versioned.publish_batch(snapshot.sortWithinPartitions("family", "row_key"),
-                                f"{store_root}/snapshots", batch_id)
+def cell_store(store_root: str, initial_path: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> KeyedStore:
+    return KeyedStore(store_root, CELL_COLUMNS, newest_per_cell, initial_path, compact_every)
 
 
 def read_cell_store(spark: SparkSession, store_root: str, initial_path: str) -> DataFrame:
     """The merged cell table: newest snapshot (or the initial table) plus later deltas."""
-    base, deltas = _state_before(spark, store_root, initial_path, 1 << 62)
-    return _merged(spark, base, deltas)
+    return cell_store(store_root, initial_path).read(spark, CELL_SCHEMA)
 
 
 def streaming_cell_upsert(updates_stream: DataFrame, initial_path: str, store_root: str, checkpoint: str,
                           trigger: dict | None = None, compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    return (updates_stream.writeStream
-            .foreachBatch(lambda df, bid: merge_batch(df, bid, initial_path, store_root, compact_every))
+    store = cell_store(store_root, initial_path, compact_every)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store.append_batch(newest_per_cell(batch).sortWithinPartitions("family", "row_key"), batch_id)
+
+    return (updates_stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
             .start())

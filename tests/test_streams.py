@@ -11,7 +11,7 @@ from marginalia.plans import bibliography, cells, logs, streams
 from marginalia.plans import requests as request_plans
 from marginalia.sources import versioned
 from marginalia.streaming.cells import read_cell_store, streaming_cell_upsert
-from marginalia.streaming.logs import streaming_log_stats
+from marginalia.streaming.logs import read_log_stats, streaming_log_stats
 from marginalia.streaming.rankings import streaming_top_authors
 from marginalia.streaming.requests import read_output, request_stream
 from tests.compare import assert_same_rows, spark_rows
@@ -60,10 +60,11 @@ def test_log_stats_over_batches_and_restart(spark, sf01, scratch):
     os.makedirs(src)
     out, ckpt = f"{scratch}/stats", f"{scratch}/ckpt"
     run_in_two_legs(spark, lambda: streaming_log_stats(
-        staged_stream(spark, src, parts, streams.LINE_SCHEMA), out, ckpt, trigger={"availableNow": True}),
-        parts, src)
-    assert len(versioned.committed_versions(spark, out, "batch=")) == 6
-    assert_same_rows(versioned.read_current(spark, out, prefix="batch="), logs.LOG_STATS_SQL, sf01)
+        staged_stream(spark, src, parts, streams.LINE_SCHEMA), out, ckpt, trigger={"availableNow": True},
+        compact_every=4), parts, src)
+    assert len(versioned.committed_versions(spark, f"{out}/deltas", "batch=")) == 6
+    assert versioned.committed_versions(spark, f"{out}/snapshots", "batch=") == ["batch=000000000003"]
+    assert_same_rows(read_log_stats(spark, out), logs.LOG_STATS_SQL, sf01)
 
 
 def test_top_authors_over_batches_and_restart(spark, sf01, scratch):
