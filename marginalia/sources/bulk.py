@@ -9,11 +9,18 @@ from marginalia.operators.cells import keyed_upsert
 from marginalia.sources import versioned
 
 
+ROWS_PER_PARTITION = 8 * 1024 * 1024
+
+
 def repeated_sequence(spark: SparkSession, n: int = 1031168, times: int = 256, start: int = 1,
                       partitions: int | None = None) -> DataFrame:
     """``(pos, value)``: the integers ``start .. start + n - 1``, each repeated ``times`` times
-    in a row.  ``spark.range`` splits positions evenly across tasks; nothing is buffered."""
-    ids = spark.range(0, n * times, 1, partitions)
+    in a row.  ``spark.range`` splits positions evenly across tasks (at least one per
+    core, at most about ``ROWS_PER_PARTITION`` rows each); nothing is buffered."""
+    total = n * times
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_PARTITION))
+    ids = spark.range(0, total, 1, partitions)
     return ids.select(F.col("id").alias("pos"), (F.floor(F.col("id") / times) + start).cast("int").alias("value"))
 
 
