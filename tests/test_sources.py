@@ -101,3 +101,11 @@ def test_replayed_batch_keeps_first_complete_attempt(spark, scratch):
     assert versioned.committed_versions(spark, root, "batch=") == ["batch=000000000000", "batch=000000000001"]
     assert versioned.read_all_batches(spark, root, "id long").count() == 8
     assert spark.read.parquet(versioned.latest_batch_before(spark, root, 1)).count() == 3
+
+
+def test_command_line_writes_a_result_table(spark, sf001, scratch):
+    from marginalia.__main__ import jobs, main
+    assert "top_authors" in jobs() and "log_stats_report" in jobs()
+    out = os.path.join(scratch, "cli-out")
+    main(["top_authors", sf001, "--out", out])
+    assert versioned.read_current(spark, out).count() > 0
