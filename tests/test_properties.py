@@ -94,3 +94,47 @@ def test_unify_is_idempotent_and_keeps_tag_counts(spark, parts):
     before = sum(r.n_records for r in xml_dump.tag_counts(df).collect())
     after = sum(r.n_records for r in xml_dump.tag_counts(once).collect())
     assert before == after
+
+
+def route_in_python(value):
+    """The routing rules, written directly in Python for comparison."""
+    import re
+    if value is None:
+        return "illegal", None, None
+    lowered = value.lower()
+    if lowered.startswith("author: "):
+        return "author", [value[8:]], None
+    if lowered.startswith("coauthor: "):
+        return "coauthor", [value[10:]], None
+    if lowered.startswith("clique: "):
+        pieces = re.split(r"[\[\]]", value)
+        if len(pieces) >= 2 and re.fullmatch(r"[ \t]*[+-]?[0-9]+[ \t]*", pieces[-2]):
+            return "clique", re.split(r",[ ]*", pieces[0][8:]), int(pieces[-2])
+    return "illegal", None, None
+
+
+request_text = st.one_of(
+    st.none(),
+    st.builds(lambda p, rest: p + rest,
+              st.sampled_from(["author: ", "AUTHOR: ", "coauthor: ", "CoAuthor: ", "clique: ", "Clique: ",
+                               "author:", " author: ", "clique ", ""]),
+              st.text(alphabet="ab ,[]12+-x\t", max_size=14)))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(request_text, min_size=1, max_size=12))
+def test_route_requests_matches_python(spark, values):
+    from marginalia.operators.requests import route_requests
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "request_id long, value string")
+    got = {r.request_id: (r.kind, r.needles, r.min_papers) for r in route_requests(df).collect()}
+    assert got == {i: route_in_python(v) for i, v in enumerate(values)}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(max_size=30)), min_size=1, max_size=10))
+def test_title_words_laws(spark, titles):
+    import string
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(titles)], "pub_id string, title string")
+    for r in bib.title_tokens(df).collect():
+        assert r.word and " " not in r.word
+        assert not any(c in string.punctuation for c in r.word)
