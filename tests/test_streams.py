@@ -131,3 +131,22 @@ def test_request_stream_sees_table_rewrites(spark, sf01, scratch):
     start().awaitTermination()
     got = dict(spark_rows(read_output(spark, out, "author_counts", request_plans.OUTPUT_SCHEMAS["author_counts"])))
     assert got[1] > 0 and got[2] == 0
+
+
+def test_request_stream_with_bounded_dedup_state(spark, sf01, scratch):
+    import datetime as dt
+    schema = request_plans.REQUEST_SCHEMA
+    at = dt.datetime(2024, 1, 1, 12, 0)
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    # Made-up requests; the second leg redelivers request 1 and adds request 2.
+    spark.createDataFrame([(1, at, "author: tambesku")], schema).write.parquet(f"{src}/leg1")
+    start = lambda: request_stream(
+        spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src),
+        f"{sf01}/publications.parquet", out, f"{scratch}/ckpt", trigger={"availableNow": True},
+        dedupe_watermark="1 hour", outputs=("summary",))
+    start().awaitTermination()
+    spark.createDataFrame([(1, at, "author: tambesku"), (2, at + dt.timedelta(minutes=5), "coauthor: ana")],
+                          schema).write.parquet(f"{src}/leg2")
+    start().awaitTermination()
+    summary = read_output(spark, out, "summary", request_plans.OUTPUT_SCHEMAS["summary"])
+    assert sorted(r.request_id for r in summary.collect()) == [1, 2]
