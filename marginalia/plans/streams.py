@@ -16,6 +16,7 @@ PUBLICATION_SCHEMA = "pub_id string, title string, author array<string>, year in
 LINE_SCHEMA = "log_id string, line_no bigint, line string"
 CELL_SCHEMA = "family string, row_key string, col_name string, value binary, write_ts bigint"
 
+RANKING_SCHEMA = "rank int, author string, n bigint"
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -24,8 +25,10 @@ def streaming_top_authors(spark: SparkSession, tables_dir: str, k: int = 100, ou
     q = start_top_authors(stream_table(spark, tables_dir, "publications", PUBLICATION_SCHEMA),
                           f"{root}/ranking", f"{root}/_checkpoint", k=k, trigger=AVAILABLE_NOW)
     q.awaitTermination()
-    return versioned.read_current(spark, f"{root}/ranking", schema="rank int, author string, n bigint",
-                                  prefix="batch=")
+    current = versioned.current_path(spark, f"{root}/ranking", prefix="batch=")
+    if current is None:  # nothing arrived: an empty ranking
+        return spark.createDataFrame([], RANKING_SCHEMA)
+    return spark.read.parquet(current).select("rank", "author", "n")
 
 
 def streaming_log_stats(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

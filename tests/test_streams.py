@@ -150,3 +150,22 @@ def test_request_stream_with_bounded_dedup_state(spark, sf01, scratch):
     start().awaitTermination()
     summary = read_output(spark, out, "summary", request_plans.OUTPUT_SCHEMAS["summary"])
     assert sorted(r.request_id for r in summary.collect()) == [1, 2]
+
+
+def test_streams_over_empty_tables(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    # Made-up empty input tables with the expected columns.
+    tables = {
+        "publications": pa.schema([("pub_id", pa.string()), ("title", pa.string()),
+                                   ("author", pa.list_(pa.string())), ("year", pa.int32()), ("url", pa.string())]),
+        "uptime_lines": pa.schema([("log_id", pa.string()), ("line_no", pa.int64()), ("line", pa.string())]),
+        "cells": pa.schema([("family", pa.string()), ("row_key", pa.string()), ("col_name", pa.string()),
+                            ("value", pa.binary()), ("write_ts", pa.int64())]),
+    }
+    tables["cell_updates"] = tables["cells"]
+    for name, schema in tables.items():
+        pq.write_table(schema.empty_table(), f"{scratch}/{name}.parquet")
+    assert streams.streaming_top_authors(spark, scratch).count() == 0
+    assert streams.streaming_log_stats(spark, scratch).count() == 0
+    assert streams.streaming_cell_upsert(spark, scratch).count() == 0
