@@ -10,6 +10,9 @@ from marginalia.sources import bulk, versioned
 from marginalia.sources.catalog import read_table, table_path
 
 
+CELL_SCHEMA = "row_key string, col_name string, value binary, write_ts bigint, family string"
+
+
 def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cells")
 
@@ -38,7 +41,8 @@ def cell_store_load(spark, tables_dir, store_root: str | None = None) -> DataFra
     """Publish the merged snapshot (partitioned by family) and read the current one back."""
     root = store_root or work_path(spark, "cell-store")
     bulk.cell_store_load(_cells(spark, tables_dir), _updates(spark, tables_dir), root)
-    snap = versioned.read_current(spark, root)
+    # An explicit schema: a snapshot with no rows has no files to infer it from.
+    snap = versioned.read_current(spark, root, schema=CELL_SCHEMA)
     return snap.select("family", "row_key", "col_name", "value", "write_ts")
 
 
