@@ -169,3 +169,18 @@ def test_streams_over_empty_tables(spark, scratch):
     assert streams.streaming_top_authors(spark, scratch).count() == 0
     assert streams.streaming_log_stats(spark, scratch).count() == 0
     assert streams.streaming_cell_upsert(spark, scratch).count() == 0
+
+
+def test_text_request_source(spark, sf01, scratch):
+    from marginalia.streaming.requests import text_request_source
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    os.makedirs(inbox)
+    # Made-up request lines, one repeated.
+    with open(f"{inbox}/a.txt", "w") as f:
+        f.write("author: tambesku\nclique: ana, tambesku[1]\nauthor: tambesku\nnonsense\n")
+    q = request_stream(text_request_source(spark, inbox), f"{sf01}/publications.parquet", out, f"{scratch}/ckpt",
+                       trigger={"availableNow": True}, outputs=("summary",))
+    q.awaitTermination()
+    summary = read_output(spark, out, "summary", request_plans.OUTPUT_SCHEMAS["summary"]).collect()
+    assert sorted(r.kind for r in summary) == ["author", "clique", "illegal"]
+    assert all(r.n is None or r.n >= 0 for r in summary)
