@@ -138,3 +138,20 @@ def test_title_words_laws(spark, titles):
     for r in bib.title_tokens(df).collect():
         assert r.word and " " not in r.word
         assert not any(c in string.punctuation for c in r.word)
+
+
+entity_like = st.lists(st.one_of(
+    st.sampled_from(["&uuml;", "&Uuml;", "&nbsp;", "&nbspx;", "&amp;", "&AMP;", "&lt;", "&gt;", "&quot;", "&apos;",
+                     "&#220;", "&#x15F;", "&#X15f;", "&#38;", "&#x26;", "&#60;", "&#0;", "&#xD800;", "&#x110000;",
+                     "&#99999999999;", "&", ";", "&#;", "&#x;", "&frac12;", "&sup2;", "&amp;uuml;"]),
+    st.text(alphabet="ab <>#x;&", max_size=4)), max_size=8).map("".join)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(entity_like, min_size=1, max_size=6))
+def test_entity_decoding_matches_python(spark, texts):
+    from marginalia.functions.entities import decode_entities
+    from tests.test_ingest import decode
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(decode_entities("t")).collect()]
+    assert got == [decode(t) for t in texts]
