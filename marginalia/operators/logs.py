@@ -79,12 +79,18 @@ def log_stats(lines: DataFrame) -> DataFrame:
         _even_chars().alias("even_line_chars"))
 
 
+def _exact_mean(col: str) -> Column:
+    """Mean of two-decimal values: summed exactly as decimals, divided once, so the result
+    does not depend on the order in which partial sums are combined."""
+    return (F.sum(F.col(col).cast("decimal(18,2)")).cast("double") / F.count(col)).alias(f"avg_{col}")
+
+
 def host_load_summary(lines: DataFrame) -> DataFrame:
     """Per log with samples: count, mean and maximum of each load average."""
     s = load_samples(lines)
     return s.groupBy("log_id").agg(
         F.count(F.lit(1)).alias("n_samples"),
-        *[F.avg(m).alias(f"avg_{m}") for m in LOAD_METRICS],
+        *[_exact_mean(m) for m in LOAD_METRICS],
         *[F.max(m).alias(f"max_{m}") for m in LOAD_METRICS])
 
 

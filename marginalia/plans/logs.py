@@ -156,7 +156,10 @@ NONZERO_LOAD_COUNT_SQL = f"SELECT log_id, n_nonzero_load5 AS n FROM ({LOG_STATS_
 EVEN_LINE_CHARS_SQL = f"SELECT log_id, even_line_chars AS n_chars FROM ({LOG_STATS_SQL})"
 
 HOST_LOAD_SUMMARY_SQL = f"""
-SELECT log_id, count(*) AS n_samples, avg(load1) AS avg_load1, avg(load5) AS avg_load5, avg(load15) AS avg_load15,
+SELECT log_id, count(*) AS n_samples,
+       CAST(sum(CAST(load1 AS DECIMAL(18,2))) AS DOUBLE) / count(load1) AS avg_load1,
+       CAST(sum(CAST(load5 AS DECIMAL(18,2))) AS DOUBLE) / count(load5) AS avg_load5,
+       CAST(sum(CAST(load15 AS DECIMAL(18,2))) AS DOUBLE) / count(load15) AS avg_load15,
        max(load1) AS max_load1, max(load5) AS max_load5, max(load15) AS max_load15
 FROM ({SAMPLES_SQL}) GROUP BY log_id
 """
