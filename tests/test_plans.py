@@ -41,3 +41,22 @@ def test_per_group_top_k_limits_before_shuffle(spark, sf01):
 def test_log_stats_is_one_aggregation(spark, sf01):
     plan = physical(logs.logs.log_stats(logs._lines(spark, sf01)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_stop_words_join_is_broadcast_anti_join(spark, sf01):
+    plan = physical(bibliography.keyword_counts(spark, sf01))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_log_lag_uses_a_scalar_subquery_not_a_product(spark, sf01):
+    plan = physical(logs.log_lag(spark, sf01))
+    assert "Subquery" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_gap_windows_are_blocked_not_per_log(spark, sf01):
+    df = logs.sample_gaps(spark, sf01)
+    df.collect()
+    plan = physical(df)
+    row_windows = [line for line in plan.splitlines() if "Window [lag(" in line and "line_no" in line]
+    assert row_windows and all("_blk" in line for line in row_windows)
