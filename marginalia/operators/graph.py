@@ -14,9 +14,10 @@ pair-count table itself, whose size is its output:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginalia.operators.bibliography import with_venue
 from marginalia.session import checkpoint_root, materialize
 
 MAX_ROUNDS = 200
@@ -26,14 +27,15 @@ def _distinct_names(col="author"):
     return F.array_sort(F.array_distinct(F.filter(col, lambda a: a.isNotNull())))
 
 
-def coauthor_pairs(pubs: DataFrame) -> DataFrame:
-    """``(author_a, author_b)``, one row per paper and unordered pair of distinct names on it."""
-    names = pubs.select(_distinct_names().alias("names")).where(F.size("names") >= 2)
+def coauthor_pairs(pubs: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, author_a, author_b)``, one row per paper and unordered pair of distinct
+    names on it, with the requested paper columns carried along."""
+    names = pubs.select(*keep, _distinct_names().alias("names")).where(F.size("names") >= 2)
     pairs = F.flatten(F.transform(
         "names",
         lambda a, i: F.transform(F.slice("names", i + 2, F.greatest(F.size("names") - i - 1, F.lit(0))),
                                  lambda b: F.struct(a.alias("author_a"), b.alias("author_b")))))
-    return names.select(F.explode(pairs).alias("p")).select("p.author_a", "p.author_b")
+    return names.select(*keep, F.explode(pairs).alias("p")).select(*keep, "p.author_a", "p.author_b")
 
 
 def coauthor_pair_counts(pubs: DataFrame) -> DataFrame:
@@ -132,3 +134,13 @@ def author_hop_distance(pubs: DataFrame, seed: str, max_rounds: int = MAX_ROUNDS
         visited = visited.unionAll(new.withColumn("hops", F.lit(hops)))
         frontier = new
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
+
+
+def top_coauthor_pairs_by_venue_year(pubs: DataFrame, k: int = 10) -> DataFrame:
+    """``(venue, year, rank, author_a, author_b, n_papers)``: the ``k`` pairs with most joint
+    papers per database venue and year (ties by names); the venue-scoped edge list."""
+    pairs = coauthor_pairs(with_venue(pubs), "venue", "year")
+    counts = pairs.groupBy("venue", "year", "author_a", "author_b").agg(F.count(F.lit(1)).alias("n_papers"))
+    w = Window.partitionBy("venue", "year").orderBy(F.col("n_papers").desc(), F.col("author_a"), F.col("author_b"))
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("venue", "year", "rank", "author_a", "author_b", "n_papers"))

@@ -23,6 +23,8 @@ def test_pairs_and_degree_match_reference_sql(spark, request, which):
     assert_same_rows(graph.coauthor_pair_counts(spark, tables_dir), graph.COAUTHOR_PAIR_COUNTS_SQL, tables_dir)
     assert_same_rows(graph.author_coauthor_degree(spark, tables_dir), graph.AUTHOR_COAUTHOR_DEGREE_SQL,
                      tables_dir)
+    assert_same_rows(graph.top_coauthor_pairs_by_venue_year(spark, tables_dir),
+                     graph.TOP_COAUTHOR_PAIRS_BY_VENUE_YEAR_SQL, tables_dir)
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
