@@ -23,57 +23,70 @@ def _stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parquet_scan(spark: SparkSession, tables_dir: str, columns: Sequence[str] = PUBLICATION_COLUMNS) -> DataFrame:
+    """The stored publication table, whole or with chosen columns, rows unchanged."""
     return catalog.parquet_scan(spark, table_path(tables_dir, "publications"), columns)
 
 
 def venue_year_filter(spark, tables_dir, venues=DEFAULT_VENUES, min_year=DEFAULT_MIN_YEAR) -> DataFrame:
+    """Publications of the database venues from the given year on, unchanged."""
     return bib.venue_year_filter(_pubs(spark, tables_dir), venues, min_year)
 
 
 def explode_authors(spark, tables_dir) -> DataFrame:
+    """One row per author entry of every publication."""
     return bib.explode_authors(_pubs(spark, tables_dir, "pub_id", "author"))
 
 
 def author_counts(spark, tables_dir) -> DataFrame:
+    """Occurrences of every exact author name over the whole table."""
     return bib.author_counts(_pubs(spark, tables_dir, "author"))
 
 
 def top_authors(spark, tables_dir, venues=DEFAULT_VENUES, min_year=DEFAULT_MIN_YEAR, k=100) -> DataFrame:
+    """The k most prolific authors at the database venues since the given year."""
     return bib.top_authors(_pubs(spark, tables_dir, "author", "year", "url"), venues, min_year, k)
 
 
 def title_tokens(spark, tables_dir) -> DataFrame:
+    """Normalised title words, one row per occurrence."""
     return bib.title_tokens(_pubs(spark, tables_dir, "pub_id", "title"))
 
 
 def remove_stopwords(spark, tables_dir) -> DataFrame:
+    """Title word occurrences that are not stop words."""
     return bib.remove_stopwords(bib.title_tokens(_pubs(spark, tables_dir, "pub_id", "title")),
                                 _stop(spark, tables_dir))
 
 
 def keyword_counts(spark, tables_dir) -> DataFrame:
+    """Frequency of every non-stop title word over the whole table."""
     return bib.keyword_counts(_pubs(spark, tables_dir, "pub_id", "title"), _stop(spark, tables_dir))
 
 
 def top_keywords(spark, tables_dir, venues=DEFAULT_VENUES, min_year=DEFAULT_MIN_YEAR, k=100) -> DataFrame:
+    """The k most frequent non-stop title words at the database venues."""
     return bib.top_keywords(_pubs(spark, tables_dir, "pub_id", "title", "year", "url"),
                             _stop(spark, tables_dir), venues, min_year, k)
 
 
 def top_authors_by_venue_year(spark, tables_dir, k=10) -> DataFrame:
+    """The k most prolific authors per database venue and year."""
     return bib.top_authors_by_venue_year(_pubs(spark, tables_dir, "author", "year", "url"), k=k)
 
 
 def top_keywords_by_venue_year(spark, tables_dir, k=10) -> DataFrame:
+    """The k most frequent non-stop title words per database venue and year."""
     return bib.top_keywords_by_venue_year(_pubs(spark, tables_dir, "title", "year", "url"),
                                           _stop(spark, tables_dir), k=k)
 
 
 def venue_year_paper_counts(spark, tables_dir) -> DataFrame:
+    """Papers, solo papers, author entries and author-less papers per venue and year."""
     return bib.venue_year_paper_counts(_pubs(spark, tables_dir, "author", "year", "url"))
 
 
 def keyword_year_counts(spark, tables_dir) -> DataFrame:
+    """Counts and yearly shares of non-stop title words at the database venues."""
     return bib.keyword_year_counts(_pubs(spark, tables_dir, "title", "year", "url"), _stop(spark, tables_dir))
 
 

@@ -22,18 +22,22 @@ def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_upsert(spark, tables_dir) -> DataFrame:
+    """The newest write of every cell over the stored cells and the update batch."""
     return cells.keyed_upsert(_cells(spark, tables_dir), _updates(spark, tables_dir))
 
 
 def cell_value_decode(spark, tables_dir) -> DataFrame:
+    """Integer values of the merged cells."""
     return cells.cell_value_decode(keyed_upsert(spark, tables_dir))
 
 
 def upsert_conflicts(spark, tables_dir) -> DataFrame:
+    """Cells whose newest time holds several distinct values."""
     return cells.upsert_conflicts(_cells(spark, tables_dir), _updates(spark, tables_dir))
 
 
 def family_summary(spark, tables_dir) -> DataFrame:
+    """Cells, writes, malformed values and newest time per column family."""
     return cells.family_summary(_cells(spark, tables_dir), _updates(spark, tables_dir))
 
 

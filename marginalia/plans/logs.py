@@ -23,38 +23,47 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_samples(spark, tables_dir) -> DataFrame:
+    """Typed samples (clock seconds and three loads) of every uptime line."""
     return logs.load_samples(_lines(spark, tables_dir))
 
 
 def log_reject_lines(spark, tables_dir) -> DataFrame:
+    """Log lines that are not load samples."""
     return logs.reject_lines(_lines(spark, tables_dir))
 
 
 def nth_lines(spark, tables_dir, start: int = 2, step: int = 2) -> DataFrame:
+    """Every step-th line of each log from line start on."""
     return logs.nth_lines(_lines(spark, tables_dir), start, step)
 
 
 def log_line_count(spark, tables_dir) -> DataFrame:
+    """Lines per log, error and blank lines included."""
     return logs.log_line_count(_lines(spark, tables_dir))
 
 
 def log_time_span(spark, tables_dir) -> DataFrame:
+    """Clock span from each log's first to its last sample."""
     return logs.log_time_span(_lines(spark, tables_dir))
 
 
 def nonzero_load_count(spark, tables_dir, metric: str = "load5") -> DataFrame:
+    """Samples per log whose chosen load average is not zero."""
     return logs.nonzero_load_count(_lines(spark, tables_dir), metric)
 
 
 def even_line_chars(spark, tables_dir) -> DataFrame:
+    """Characters plus newlines on each log's even-numbered lines."""
     return logs.even_line_chars(_lines(spark, tables_dir))
 
 
 def host_load_summary(spark, tables_dir) -> DataFrame:
+    """Mean and peak of the three load averages per log."""
     return logs.host_load_summary(_lines(spark, tables_dir))
 
 
 def sample_gaps(spark, tables_dir) -> DataFrame:
+    """Consecutive samples of a log that are not the nominal 10 s apart."""
     return logs.sample_gaps(_lines(spark, tables_dir))
 
 
@@ -75,10 +84,12 @@ def log_ingest(spark, tables_dir, out_root: str | None = None) -> DataFrame:
 
 
 def file_mtime_scan(spark, tables_dir) -> DataFrame:
+    """Each log file's latest modification time, to the minute."""
     return logs.file_mtimes(_files(spark, tables_dir))
 
 
 def log_lag(spark, tables_dir, baseline: str = DEFAULT_BASELINE) -> DataFrame:
+    """Signed seconds from the baseline log's modification time to each log's."""
     return logs.log_lag(_files(spark, tables_dir), baseline)
 
 

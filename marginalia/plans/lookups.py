@@ -19,31 +19,38 @@ def _pubs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_match(spark, tables_dir, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Publications with an author containing the needle, ignoring case."""
     return lookups.author_match(_pubs(spark, tables_dir), needle)
 
 
 def author_titles(spark, tables_dir, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Every publication of the needle, newest first, numbered."""
     return lookups.author_titles(_pubs(spark, tables_dir), needle)
 
 
 def coauthored_paper_count(spark, tables_dir, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """The needle's papers with more than one author entry."""
     return lookups.coauthored_paper_count(_pubs(spark, tables_dir), needle)
 
 
 def distinct_coauthor_count(spark, tables_dir, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Distinct names on the needle's papers, minus one and as true co-authors."""
     return lookups.distinct_coauthor_count(_pubs(spark, tables_dir), needle)
 
 
 def coauthor_counts(spark, tables_dir, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Co-authors of the needle with their appearances, ranked."""
     return lookups.coauthor_counts(_pubs(spark, tables_dir), needle)
 
 
 def clique_papers(spark, tables_dir, needles: Sequence[str] = DEFAULT_CLIQUE) -> DataFrame:
+    """Papers on which every needle matches some author."""
     return lookups.clique_papers(_pubs(spark, tables_dir), needles)
 
 
 def clique_check(spark, tables_dir, needles: Sequence[str] = DEFAULT_CLIQUE,
                  min_papers: int = DEFAULT_MIN_PAPERS) -> DataFrame:
+    """Joint papers of all needles and a YES/NO verdict against min_papers."""
     return lookups.clique_check(_pubs(spark, tables_dir), needles, min_papers)
 
 

@@ -21,6 +21,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def streaming_top_authors(spark: SparkSession, tables_dir: str, k: int = 100, out_root: str | None = None) -> DataFrame:
+    """Stream ``publications`` through the running venue author ranking; return the last ranking."""
     root = out_root or work_path(spark, "streaming-top-authors")
     q = start_top_authors(stream_table(spark, tables_dir, "publications", PUBLICATION_SCHEMA),
                           f"{root}/ranking", f"{root}/_checkpoint", k=k, trigger=AVAILABLE_NOW)
@@ -32,6 +33,7 @@ def streaming_top_authors(spark: SparkSession, tables_dir: str, k: int = 100, ou
 
 
 def streaming_log_stats(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream ``uptime_lines`` through the per-log statistics; return the merged table."""
     root = out_root or work_path(spark, "streaming-log-stats")
     q = start_log_stats(stream_table(spark, tables_dir, "uptime_lines", LINE_SCHEMA),
                         f"{root}/stats", f"{root}/_checkpoint", trigger=AVAILABLE_NOW)
@@ -40,6 +42,7 @@ def streaming_log_stats(spark: SparkSession, tables_dir: str, out_root: str | No
 
 
 def streaming_cell_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream ``cell_updates`` into a store starting as ``cells``; return the merged store."""
     root = out_root or work_path(spark, "streaming-cell-upsert")
     q = start_cell_upsert(stream_table(spark, tables_dir, "cell_updates", CELL_SCHEMA),
                           table_path(tables_dir, "cells"), f"{root}/store", f"{root}/_checkpoint",
