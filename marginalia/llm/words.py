@@ -101,9 +101,13 @@ class Words:
         """The text each word belongs to."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
+    def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of the bytes of each span."""
+        return span_hashes(BYTE_CODE[self.data], starts, ends)
+
     @cached_property
     def hashes(self) -> np.ndarray:
-        return span_hashes(BYTE_CODE[self.data], self.starts, self.ends)
+        return self.byte_hashes(self.starts, self.ends)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of each run of ``length`` words within one text."""
