@@ -14,14 +14,14 @@ pair-count table itself, whose size is its output:
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginalia.operators.bibliography import with_venue
 from marginalia.session import checkpoint_root, materialize
 
-MAX_ROUNDS = 200
-
 
 def _distinct_names(col="author"):
     return F.array_sort(F.array_distinct(F.filter(col, lambda a: a.isNotNull())))
@@ -86,29 +86,39 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def coauthor_components(pubs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(author, component, component_size)``: component is the smallest name in it."""
-    checkpoint_root(pubs.sparkSession)
-    names = pubs.select(_distinct_names().alias("names")).where(F.size("names") >= 1)
-    nodes = names.select(F.explode("names").alias("author")).distinct()
-    # A star per paper: every other name links to the paper's smallest name.
-    star = (names.where(F.size("names") >= 2)
-            .select(F.explode(F.slice("names", 2, 1 << 30)).alias("u"), F.element_at("names", 1).alias("v")))
-    edges = materialize(star.distinct(), "components-edges")
-    for _ in range(max_rounds):
-        if _is_star_forest(edges):
-            break
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected edges ``(u, v)``: the component's
+    smallest node.  Each round is written to shared storage; rounds grow with the logarithm
+    of the longest path."""
+    checkpoint_root(edges.sparkSession)
+    edges = materialize(edges.where(F.col("u") != F.col("v"))
+                        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
+                        "components-edges")
+    while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "components-edges")
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    label = edges.select(F.col("u").alias("author"), F.col("v").alias("component"))
-    labelled = (nodes.join(label, "author", "left")
-                .select("author", F.coalesce("component", "author").alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("author", "component", "component_size")
+    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .union(edges.select("v", "v").distinct()))
 
 
-def author_hop_distance(pubs: DataFrame, seed: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def coauthor_components(pubs: DataFrame) -> DataFrame:
+    """``(author, component, component_size)``: component is the smallest name in it.
+
+    Names take part in the rounds as 64-bit hashes; a component's smallest name is looked up
+    at the end.
+    """
+    names = pubs.select(_distinct_names().alias("names")).where(F.size("names") >= 1)
+    ids = F.transform("names", lambda a: F.xxhash64(a))
+    nodes = names.select(F.explode("names").alias("author")).distinct().withColumn("node", F.xxhash64("author"))
+    # A star per paper: every other name links to the paper's first name.
+    star = names.select(ids.alias("ids")).where(F.size("ids") >= 2).select(
+        F.explode(F.slice("ids", 2, 1 << 30)).alias("u"), F.element_at("ids", 1).alias("v"))
+    labelled = (nodes.join(connected_components(star), "node", "left")
+                .select("author", F.coalesce("component", "node").alias("label")))
+    groups = labelled.groupBy("label").agg(F.min("author").alias("component"), F.count("*").alias("component_size"))
+    return labelled.join(groups, "label").select("author", "component", "component_size")
+
+
+def author_hop_distance(pubs: DataFrame, seed: str) -> DataFrame:
     """``(author, hops)`` for every name reachable from ``seed`` (breadth-first search).
 
     Each round expands the papers of the newest names that no earlier round expanded;
@@ -121,7 +131,7 @@ def author_hop_distance(pubs: DataFrame, seed: str, max_rounds: int = MAX_ROUNDS
     frontier = materialize(incidence.where(F.col("author") == seed).select("author").distinct(), "hops-frontier")
     visited = frontier.withColumn("hops", F.lit(0))
     seen_rows = None
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         rows = incidence.join(frontier, "author", "left_semi").select("row_id").distinct()
         if seen_rows is not None:
             rows = rows.join(seen_rows, "row_id", "left_anti")
@@ -133,7 +143,6 @@ def author_hop_distance(pubs: DataFrame, seed: str, max_rounds: int = MAX_ROUNDS
             return visited
         visited = visited.unionAll(new.withColumn("hops", F.lit(hops)))
         frontier = new
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def top_coauthor_pairs_by_venue_year(pubs: DataFrame, k: int = 10) -> DataFrame:
