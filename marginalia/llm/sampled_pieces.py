@@ -88,7 +88,9 @@ class _Column:
 
     def extend(self, values: np.ndarray) -> None:
         if self.size + len(values) > len(self.room):
-            self.room = np.resize(self.room, 2 * (self.size + len(values)))
+            grown = np.empty(3 * (self.size + len(values)) // 2, self.room.dtype)
+            grown[:self.size] = self.room[:self.size]
+            self.room = grown
         self.room[self.size:self.size + len(values)] = values
         self.size += len(values)
 
@@ -102,7 +104,7 @@ class Lattice:
     Pre-tokens met before are kept.  A full memory is emptied, which changes no result.
     """
 
-    def __init__(self, vocabulary: Vocabulary, room: int = 1 << 22):
+    def __init__(self, vocabulary: Vocabulary, room: int = 1 << 21):
         self.vocabulary, self.room = vocabulary, room
         self.table = np.full((len(vocabulary.piece), 256), -1, np.int32)
         self.table.reshape(-1)[vocabulary.steps] = vocabulary.nodes
@@ -111,7 +113,7 @@ class Lattice:
     def clear(self) -> None:
         self.seen, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.first = _Column(np.int32)  # of each position; its edges follow, the likeliest first
-        self.size, self.piece = _Column(np.int32), _Column(np.int32)
+        self.size, self.piece = _Column(np.uint8), _Column(np.int32)
         self.log_p, self.reach = _Column(np.float32), _Column(np.float32)
 
     def place(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -161,7 +163,10 @@ class Lattice:
         start, size, piece = self._edges(data, ends)
         # Total weight of all ways from a position to its pre-token's end, from the end backwards.
         left = ends[start] - start
-        order = np.argsort(left.astype(np.int64) * len(data) + start, kind="stable")
+        order = np.argsort(start, kind="stable")
+        if len(left) and left.max() < 1 << 15:
+            left = left.astype(np.int16)  # sorted in linear time
+        order = order[np.argsort(left[order], kind="stable")]
         start, size, piece, left = start[order], size[order], piece[order], left[order]
         onward = np.zeros(len(data) + 1)
         weight = self.vocabulary.weight[piece]
@@ -175,7 +180,7 @@ class Lattice:
         p = np.exp(log_p)
         order = np.argsort(start + (1 - p) * 0.999)
         start, p = start[order], p[order]
-        first = np.searchsorted(start, np.arange(len(data) + 1))
+        first = np.r_[0, np.cumsum(np.bincount(start, minlength=len(data)))]
         run = np.r_[0, np.cumsum(p)]
         reach = run[1:] - run[first[start]]
         reach[first[1:] - 1] = 2  # the last edge takes what rounding leaves
