@@ -26,7 +26,7 @@ def ascii_decimal(value="value") -> Column:
     """Decimal integer of a binary made only of ASCII digits; null if not, or beyond bigint."""
     value = F.col(value) if isinstance(value, str) else value
     text = value.cast("string")
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def decoded_int(col_name="col_name", value="value") -> Column:

@@ -3,76 +3,55 @@
 * distinct authors: Apache DataSketches HLL sketches (``hll_sketch_agg``), merged
   across tasks; relative standard error about 1.04 / sqrt(2^lgk), exact for small
   sets (the sketch stores coupons until it fills);
-* heavy hitters: Misra-Gries summaries with ``k`` counters per task, merged by
-  summing; a name's estimate undercounts by at most N / (k + 1) (Agarwal et al.,
-  "Mergeable Summaries", PODS 2012), so with k = 2000 the error is below 0.05% of N;
+* heavy hitters: Spark's ``approx_top_k``, a frequent-items sketch per task, merged across
+  tasks; with 10,000 names tracked the error is below 0.05% of all entries;
 * quantiles: Spark's Greenwald-Khanna ``percentile_approx`` with rank error
   n / accuracy, merged across tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginalia.functions.venues import DEFAULT_MIN_YEAR, DEFAULT_VENUES
 from marginalia.operators.bibliography import author_occurrences, venue_year_filter, with_venue
 from marginalia.operators.logs import load_samples
-from marginalia.session import materialize
 
 HLL_LG_K = 14
-MG_COUNTERS = 2000
+TRACKED_NAMES = 10_000
 QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct_authors_by_venue_year(pubs: DataFrame, venues: Sequence[str] = DEFAULT_VENUES,
                                           min_year: int = DEFAULT_MIN_YEAR, lg_k: int = HLL_LG_K) -> DataFrame:
     """``(venue, year, approx_authors)``: sketch estimate of distinct names per group."""
-    occ = author_occurrences(with_venue(pubs, venues, min_year), "venue", "year")
+    # A paper without authors still makes its group appear, with an estimate of 0.
+    occ = with_venue(pubs, venues, min_year).select("venue", "year", F.explode_outer("author").alias("author"))
     return occ.groupBy("venue", "year").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_k)).cast("double").alias("approx_authors"))
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            names = batch["author"].dropna()
-            total += len(names)
-            counters = counters.add(names.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"author": counters.index.astype(object), "est": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"author": [None], "est": [total]})], ignore_index=True)
-    return summarise
-
-
-def heavy_hitters(names: DataFrame, fraction: float, k: int = MG_COUNTERS) -> DataFrame:
+def heavy_hitters(names: DataFrame, fraction: float, tracked: int = TRACKED_NAMES) -> DataFrame:
     """``(author, approx_n)`` for every name holding at least ``fraction`` of all entries.
 
-    Each task keeps at most ``k`` counters; task summaries are summed by name.  A name is
-    reported when its estimate reaches ``(fraction - 1/(k+1)) * N``, so every name at or
-    above ``fraction`` appears and none below ``fraction - 1/(k+1)`` does.
+    Estimates err by at most 3.5 / ``tracked`` of all entries.  A name is reported from half a
+    tenth of ``fraction`` below it, so none at or above it is missed.
     """
-    # Summaries hold at most k + 1 rows per task; writing them out runs the summary pass
-    # once for both the total and the merge.
-    summaries = names.select("author").mapInPandas(_misra_gries(k), "author string, est long")
-    summaries = materialize(summaries, "heavy-hitter-summaries")
-    total = summaries.where(F.col("author").isNull()).agg(F.sum("est")).scalar()
-    merged = summaries.where(F.col("author").isNotNull()).groupBy("author").agg(F.sum("est").alias("est"))
-    threshold = (F.lit(fraction) - F.lit(1.0 / (k + 1))) * total
-    return merged.where(F.col("est") >= threshold).select("author", F.col("est").cast("double").alias("approx_n"))
+    at_most = int(1 / fraction * 1.2) + 1  # names that can reach the threshold
+    top = F.call_function("approx_top_k", F.col("author"), F.lit(at_most), F.lit(tracked))
+    found = names.where(F.col("author").isNotNull()).agg(top.alias("top"), F.count("*").alias("total"))
+    return (found.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(0.95 * fraction) * F.col("total"))
+            .select(F.col("t.item").alias("author"), F.col("t.count").cast("double").alias("approx_n")))
 
 
 def approx_top_authors(pubs: DataFrame, venues: Sequence[str] = DEFAULT_VENUES, min_year: int = DEFAULT_MIN_YEAR,
-                       fraction: float = 0.01, k: int = MG_COUNTERS) -> DataFrame:
+                       fraction: float = 0.01) -> DataFrame:
     """Heavy-hitter authors at the venues since ``min_year`` with approximate counts."""
-    return heavy_hitters(author_occurrences(venue_year_filter(pubs, venues, min_year)), fraction, k)
+    return heavy_hitters(author_occurrences(venue_year_filter(pubs, venues, min_year)), fraction)
 
 
 def approx_load_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

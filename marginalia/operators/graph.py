@@ -31,11 +31,9 @@ def coauthor_pairs(pubs: DataFrame, *keep: str) -> DataFrame:
     """``(*keep, author_a, author_b)``, one row per paper and unordered pair of distinct
     names on it, with the requested paper columns carried along."""
     names = pubs.select(*keep, _distinct_names().alias("names")).where(F.size("names") >= 2)
-    pairs = F.flatten(F.transform(
-        "names",
-        lambda a, i: F.transform(F.slice("names", i + 2, F.greatest(F.size("names") - i - 1, F.lit(0))),
-                                 lambda b: F.struct(a.alias("author_a"), b.alias("author_b")))))
-    return names.select(*keep, F.explode(pairs).alias("p")).select(*keep, "p.author_a", "p.author_b")
+    # One author at a time meets the later ones, so no row ever holds all pairs of a paper.
+    each = names.select(*keep, "names", F.posexplode("names").alias("i", "author_a"))
+    return each.select(*keep, "author_a", F.explode(F.slice("names", F.col("i") + 2, F.size("names"))).alias("author_b"))
 
 
 def coauthor_pair_counts(pubs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginalia.functions.uptime import clock_seconds, is_sample, load_value, parse_sample_columns
+from marginalia.functions.uptime import clock_seconds, is_sample, load_value, parse_sample_columns, uptime_minutes
 from marginalia.operators.ordered import DEFAULT_BLOCK, previous_row
 
 LOAD_METRICS = ("load1", "load5", "load15")
@@ -80,9 +80,9 @@ def log_stats(lines: DataFrame) -> DataFrame:
 
 
 def _exact_mean(col: str) -> Column:
-    """Mean of two-decimal values: summed exactly as decimals, divided once, so the result
-    does not depend on the order in which partial sums are combined."""
-    return (F.sum(F.col(col).cast("decimal(18,2)")).cast("double") / F.count(col)).alias(f"avg_{col}")
+    """Mean of decimal numbers: summed exactly, to 18 places, and divided once, so the result does
+    not depend on the order in which partial sums are combined."""
+    return (F.sum(F.col(col).cast("decimal(38,18)")).cast("double") / F.count(col)).alias(f"avg_{col}")
 
 
 def host_load_summary(lines: DataFrame) -> DataFrame:
@@ -137,3 +137,13 @@ def log_file_check(lines: DataFrame, log_files: DataFrame) -> DataFrame:
     return joined.select("log_id", F.coalesce("n_copies", F.lit(0)).alias("n_copies"), "size_bytes",
                          F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
                          F.coalesce("line_bytes", F.lit(0)).cast("long").alias("line_bytes"))
+
+
+def log_restart_points(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(log_id, line_no, uptime_min, prev_line_no, prev_uptime_min)`` of samples whose uptime is lower
+    than that of the log's previous sample: a log cut there has an uptime that never drops."""
+    samples = (lines.where(is_sample("line")).select("log_id", "line_no", uptime_minutes("line").alias("uptime_min"))
+               .where(F.col("uptime_min").isNotNull()))
+    return (previous_row(samples, ["log_id"], "line_no", ["uptime_min"], block_size=block_size)
+            .where(F.col("uptime_min") < F.col("prev_uptime_min"))
+            .select("log_id", "line_no", "uptime_min", "prev_line_no", "prev_uptime_min"))

@@ -67,6 +67,11 @@ def sample_gaps(spark, tables_dir) -> DataFrame:
     return logs.sample_gaps(_lines(spark, tables_dir))
 
 
+def log_restart_points(spark, tables_dir) -> DataFrame:
+    """Lines where a log's uptime drops back: the host, or the sampler's file, started over."""
+    return logs.log_restart_points(_lines(spark, tables_dir))
+
+
 def log_stats_report(spark, tables_dir, out_root: str | None = None) -> DataFrame:
     """Per-log statistics, written as a new version of the statistics table and read back."""
     root = out_root or work_path(spark, "log-stats")

@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marginalia-checkpoint-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (single machine only)", local)
     sc.setCheckpointDir(local)

@@ -35,10 +35,10 @@ def sharded_write(df: DataFrame, path: str, key: str, shards: int = 4) -> str:
 
 
 def dataset_copy(spark: SparkSession, src: str, dst: str) -> str:
-    """Copy the Parquet table at ``src`` to a new version under ``dst`` (no shuffle), then
+    """Copy the Parquet table at ``src`` to ``dst`` in place of what was there (no shuffle), then
     check that source and copy hold the same number of rows."""
     source = spark.read.parquet(src)
-    written = versioned.publish(source, dst)
+    written = versioned.replace(source, dst)
     n_src, n_dst = spark.read.parquet(src).count(), spark.read.parquet(written).count()
     if n_src != n_dst:
         raise RuntimeError(f"copy of {src} has {n_dst} rows, source has {n_src}")
@@ -55,4 +55,4 @@ def cell_store_load(current: DataFrame, updates: DataFrame, store_root: str) ->
     # The merge leaves rows hash-partitioned by cell; sorting inside each task (no further
     # shuffle) writes at most one file per family per task, so a family holding most rows
     # is still written by every task rather than by one.
-    return versioned.publish(merged.sortWithinPartitions("family", "row_key"), store_root, partition_by=["family"])
+    return versioned.replace(merged.sortWithinPartitions("family", "row_key"), store_root, partition_by=["family"])

@@ -13,40 +13,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-SPREAD_BYTES_PER_TASK = 256 * 1024
-
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path``; 0 when the file system cannot be asked (no spreading)."""
-    try:
-        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(jvm_path).getLength())
-    except Exception:
-        return 0
-
-
-def spread(df: DataFrame, stored_bytes: int) -> DataFrame:
-    """Redistribute a scan that yields fewer partitions than its size warrants.
-
-    Parquet splits follow row groups, so a small file written as one row group is read
-    by one task however many cores wait.  Such inputs are spread round-robin (a
-    deterministic redistribution) over about one task per ``SPREAD_BYTES_PER_TASK`` of
-    stored data, at most one per core; tiny tables stay in one task, and large tables,
-    which have many splits, are returned unchanged.
-    """
-    if stored_bytes < 2 * SPREAD_BYTES_PER_TASK:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(1, min(cores, stored_bytes // SPREAD_BYTES_PER_TASK))
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    path = table_path(tables_dir, name)
-    df = spark.read.parquet(path)
-    return spread(df.select(*columns) if columns else df, _stored_bytes(spark, path))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return df.select(*columns) if columns else df
 
 
 def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -55,12 +25,18 @@ def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return df.select(*(columns or df.columns))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """``<tables_dir>/<name>.parquet`` (a file or a folder of files) as a streaming source."""
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """``<tables_dir>/<name>.parquet`` (a file or a folder of files) as a streaming source.
+
+    ``max_files_per_trigger`` bounds a batch; by default the source takes all new files.
+    """
     path = table_path(tables_dir, name)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.isDirectory(jvm_path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

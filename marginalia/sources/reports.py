@@ -12,13 +12,12 @@ def report_sink(ranked: DataFrame, path: str, label_col: str, count_col: str = "
                 rank_col: str = "rank") -> str:
     """Write ``ranked`` (a top-k result, so at most k rows) as one text file in rank order.
 
-    Each call writes a new complete version under ``path``; readers of the report see
-    the newest one, so a second write replaces the first.
+    A second write replaces the first report once it is complete.
     """
     lines = (ranked.coalesce(1)
              .sortWithinPartitions(rank_col)
              .select(F.concat_ws(": ", F.col(label_col), F.col(count_col).cast("string")).alias("value")))
-    return versioned.publish(lines, path, fmt="text")
+    return versioned.replace(lines, path, fmt="text")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -111,6 +111,24 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by=None) -
     return path
 
 
+def replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
+    """Write ``df`` as the plain table at ``path``, in place of what was there.
+
+    The table is written beside ``path`` and moved there once complete.  The previous copy is
+    moved to ``<path>.old-<time>-<id>``, for retention tooling to manage.
+    """
+    path, name = path.rstrip("/"), new_version_name()[2:]
+    _writer(df, fmt, partition_by, "errorifexists").save(f"{path}.new-{name}")
+    fs, target = _fs(df.sparkSession, path)
+    moves = [(f"{path}.new-{name}", path)]
+    if fs.exists(target):
+        moves.insert(0, (path, f"{path}.old-{name}"))
+    for source, to in moves:
+        if not fs.rename(_fs(df.sparkSession, source)[1], _fs(df.sparkSession, to)[1]):
+            raise OSError(f"could not move {source} to {to}")
+    return path
+
+
 def publish_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
                   partition_by=None) -> str:
     """Write one micro-batch's version.  A replayed batch whose output is already

@@ -83,8 +83,8 @@ def test_distinct_author_estimates_within_bounds(spark, request, which):
     exact = dict(((v, y), n) for v, y, n in duck_rows(f"""
         SELECT CASE WHEN contains(url, 'db/journals/pvldb') THEN 'db/journals/pvldb'
                     WHEN contains(url, 'db/conf/sigmod') THEN 'db/conf/sigmod' ELSE 'db/conf/icde' END,
-               year, count(DISTINCT a) FROM (SELECT url, year, unnest(author) AS a FROM publications
-               WHERE {VENUE_FILTER_SQL}) GROUP BY ALL""", tables_dir))
+               year, count(DISTINCT a) FROM publications LEFT JOIN LATERAL (SELECT unnest(author) AS a) ON true
+               WHERE {VENUE_FILTER_SQL} GROUP BY ALL""", tables_dir))
     got = {(v, y): n for v, y, n in spark_rows(graph.approx_distinct_authors_by_venue_year(spark, tables_dir))}
     assert set(got) == set(exact)
     for key, n in exact.items():
@@ -134,10 +134,10 @@ def test_heavy_hitter_summary_bound_on_skewed_input(spark):
     rows = [("hot",)] * 3000 + [(f"n{i % 2500}",) for i in range(6000)] + [("warm",)] * 120
     df = spark.createDataFrame(rows, "author string").repartition(7)
     from marginalia.operators.approx import heavy_hitters
-    got = dict(spark_rows(heavy_hitters(df, 0.01, k=50)))
+    got = dict(spark_rows(heavy_hitters(df, 0.01, tracked=1000)))
     total = len(rows)
     assert "hot" in got and "warm" in got
-    assert abs(got["hot"] - 3000) <= total / 51 and abs(got["warm"] - 120) <= total / 51
+    assert abs(got["hot"] - 3000) <= 0.0035 * total and abs(got["warm"] - 120) <= 0.0035 * total
     exact = Counter(r[0] for r in rows)
     for name in got:
-        assert exact[name] >= (0.01 - 1 / 51) * total
+        assert exact[name] >= 0.006 * total

@@ -80,7 +80,7 @@ def test_report_replaced_by_second_write(spark, sf01, scratch):
     lines = read_report(spark, path).orderBy("line_no").collect()
     want = [f"{r.author}: {r.n}" for r in ranked.orderBy("rank").collect()]
     assert [r.line for r in lines] == want and [r.line_no for r in lines] == list(range(1, 21))
-    assert len(versioned.committed_versions(spark, path)) == 2
+    assert spark.read.text(path).count() == 20
 
 
 def test_reader_sees_newest_complete_version(spark, scratch):
