@@ -1,7 +1,7 @@
 """Web archives in ZIP packages: writing pages as WARC records, and reading them in place.
 
-A package holds, stored without compression, ``archive/data.warc`` and ``indexes/index.cdx``; each
-index line gives a record's offset and length.  The reader finds the members from the
+A package stores two members as they are: ``archive/data.warc.gz``, in which every record is
+compressed by itself, and ``indexes/index.cdx``, whose lines give each record's offset and length.  The reader finds the members from the
 central directory, with ZIP64 sizes where a package has them, and reads single records by
 range from shared storage.  Nothing is unpacked, and records of one package are read by
 many tasks.
@@ -14,6 +14,7 @@ that repeat a key are records of their own.
 from __future__ import annotations
 
 import base64
+import gzip
 import json
 import struct
 import uuid
@@ -33,7 +34,7 @@ from marginalia.session import materialize, work_path
 
 SHARED_BYTES = 1000
 PACKAGE_BYTES = 256 << 20
-DATA, INDEX = "archive/data.warc", "indexes/index.cdx"
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 _RANGE = 16 << 20  # bytes of records in one unit of reading
 
 
@@ -80,7 +81,7 @@ def write_packages(pages: DataFrame, folder: str, key: str = "page_id") -> DataF
                 with package.open(DATA, "w", force_zip64=True) as data:
                     while row and at < PACKAGE_BYTES:
                         name, url, html, digest, size, refers_to = row
-                        record = _record(name, url, html.encode(), digest, size, refers_to, date)
+                        record = gzip.compress(_record(name, url, html.encode(), digest, size, refers_to, date), 1)
                         data.write(record)
                         index.append(json.dumps({"offset": at, "length": len(record)}))
                         at += len(record)
@@ -178,7 +179,7 @@ def read_packages(packages: DataFrame, payload: bool = True) -> DataFrame:
                     if package != opened:
                         files, path = filesystem(package)
                         opened, file = package, files.open_input_file(path)
-                    records.append(parse_record(_at(file, offset, length)))
+                    records.append(parse_record(gzip.decompress(_at(file, offset, length))))
                 yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in records], kind) for c, kind in columns.items()],
                                                  names=list(columns))
 
