@@ -31,15 +31,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the data files under ``path``: changes
-    whenever the table at ``path`` is rewritten."""
+    """Changes whenever the plain table at ``path`` is written: its total size and file count, and
+    the times of the folder and of its completion marker.  The file system adds up the files, so
+    the cost here does not grow with their number."""
     fs, p = _fs(spark, path)
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+    total = fs.getContentSummary(p)
+    marker = p.suffix("/" + SUCCESS)
+    written = fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else None
+    return total.getLength(), total.getFileCount(), fs.getFileStatus(p).getModificationTime(), written
 
 
 def new_version_name() -> str:
@@ -84,17 +83,47 @@ def current_path(spark: SparkSession, root: str, prefix: str = "") -> str | None
     return versions[-1][1] if versions else None
 
 
-def latest_batch_before(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    limit = batch_version_name(batch_id)
-    paths = [path for name, path in committed_paths(spark, root, "batch=") if name < limit]
-    return paths[-1] if paths else None
-
-
 def batch_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
     """The complete output of micro-batch ``batch_id``, if it has one."""
-    name = batch_version_name(batch_id)
-    found = [path for n, path in committed_paths(spark, root, name) if n == name]
-    return found[0] if found else None
+    fs, p = _fs(spark, f"{root.rstrip('/')}/{batch_version_name(batch_id)}")
+    if not fs.exists(p):
+        return None
+    attempts = sorted(a.getPath().toString() for a in fs.listStatus(p) if a.isDirectory() and _complete(fs, a.getPath()))
+    return attempts[0] if attempts else None
+
+
+def latest_batch_before(spark: SparkSession, root: str, batch_id: int, first: int = 0) -> str | None:
+    """The newest complete output of the batches ``first`` to ``batch_id - 1``, looked up backwards."""
+    found = (batch_path(spark, root, n) for n in range(batch_id - 1, first - 1, -1))
+    return next((path for path in found if path), None)
+
+
+def last_batch(spark: SparkSession, root: str) -> int:
+    """The highest batch number under ``root``, complete or not; -1 if there is none."""
+    fs, p = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n.split("=")[1]) for n in names if n.startswith("batch=")), default=-1)
+
+
+def first_batch(spark: SparkSession, root: str) -> int:
+    """The number that batch 0 of the running stream has in the table at ``root``.
+
+    Every stream counts its batches from 0.  One that starts with a new checkpoint on a table
+    that another stream wrote therefore goes on after the batches found there.  The number is
+    kept as an empty folder ``_streams/<stream id>=<number>``, so restarts find it again.
+    Outside a stream it is 0.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        return 0
+    fs, known = _fs(spark, f"{root.rstrip('/')}/_streams")
+    names = [s.getPath().getName() for s in fs.listStatus(known)] if fs.exists(known) else []
+    numbers = [int(n.split("=")[1]) for n in names if n.startswith(f"{stream}=")]
+    if numbers:
+        return min(numbers)
+    number = last_batch(spark, root) + 1
+    fs.mkdirs(known.suffix(f"/{stream}={number}"))
+    return number
 
 
 def _writer(df: DataFrame, fmt: str, partition_by, mode: str) -> DataFrameWriter:

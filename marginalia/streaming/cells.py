@@ -32,7 +32,8 @@ def streaming_cell_upsert(updates_stream: DataFrame, initial_path: str, store_ro
     store = cell_store(store_root, initial_path, compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(newest_per_cell(batch).sortWithinPartitions("family", "row_key"), batch_id)
+        store.append_batch(newest_per_cell(batch).sortWithinPartitions("family", "row_key"),
+                           store.number_of(batch.sparkSession, batch_id))
 
     return (updates_stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint)

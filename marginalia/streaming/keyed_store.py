@@ -22,10 +22,6 @@ DEFAULT_COMPACT_EVERY = 8
 BATCH_COL = "_batch"
 
 
-def _batch_id(name: str) -> int:
-    return int(name.split("=", 1)[1])
-
-
 class KeyedStore:
     def __init__(self, root: str, columns, reduce: Callable[[DataFrame], DataFrame],
                  initial_path: str | None = None, compact_every: int = DEFAULT_COMPACT_EVERY):
@@ -33,12 +29,16 @@ class KeyedStore:
         self.initial_path, self.compact_every = initial_path, compact_every
 
     def _parts_before(self, spark: SparkSession, batch_id: int) -> tuple[str | None, list[str]]:
-        snaps = [(n, p) for n, p in versioned.committed_paths(spark, f"{self.root}/snapshots", "batch=")
-                 if _batch_id(n) < batch_id]
-        since = _batch_id(snaps[-1][0]) if snaps else -1
-        deltas = [p for n, p in versioned.committed_paths(spark, f"{self.root}/deltas", "batch=")
-                  if since < _batch_id(n) < batch_id]
-        return (snaps[-1][1] if snaps else self.initial_path), deltas
+        """The newest snapshot before ``batch_id`` (or the initial table) and the deltas since."""
+        deltas = []
+        for n in range(batch_id - 1, -1, -1):
+            snapshot = versioned.batch_path(spark, f"{self.root}/snapshots", n)
+            delta = versioned.batch_path(spark, f"{self.root}/deltas", n)
+            if snapshot:
+                return snapshot, deltas[::-1]
+            if delta:
+                deltas.append(delta)
+        return self.initial_path, deltas[::-1]
 
     def _fold(self, spark: SparkSession, base: str | None, deltas: list[str], schema) -> DataFrame:
         parts = ([spark.read.parquet(base).select(*self.columns)] if base else []) + \
@@ -50,6 +50,10 @@ class KeyedStore:
             rows = rows.unionByName(p)
         return self.reduce(rows)
 
+    def number_of(self, spark: SparkSession, batch_id: int) -> int:
+        """The number in this store of batch ``batch_id`` of the running stream."""
+        return versioned.first_batch(spark, f"{self.root}/deltas") + batch_id
+
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish ``batch`` (already one row per key) as a delta; compact when due."""
         spark = batch.sparkSession
@@ -61,7 +65,7 @@ class KeyedStore:
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """The current table: one row per key."""
-        base, deltas = self._parts_before(spark, 1 << 62)
+        base, deltas = self._parts_before(spark, versioned.last_batch(spark, f"{self.root}/deltas") + 1)
         return self._fold(spark, base, deltas, schema)
 
 

@@ -36,7 +36,8 @@ def streaming_log_stats(lines_stream: DataFrame, out_root: str, checkpoint: str,
     store = stats_store(out_root, compact_every)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), batch_id)
+        number = store.number_of(batch.sparkSession, batch_id)
+        store.append_batch(batch.withColumn(BATCH_COL, F.lit(number).cast("long")), number)
 
     return (log_stats(lines_stream).writeStream.outputMode("update")
             .foreachBatch(merge)

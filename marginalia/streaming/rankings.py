@@ -6,7 +6,7 @@ top-k is the top-k of the previous ranking (minus changed authors) together with
 the changed authors' new counts, so each batch touches k + changed rows, not the
 whole count table.  Each batch publishes its ranking as ``batch=<id>``; a replayed
 batch reads the ranking published before it, so the result does not depend on
-replays.
+replays.  A stream with a new checkpoint counts anew, so its first ranking starts empty.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ RANKING_SCHEMA = "rank int, author string, n bigint"
 
 def merge_ranking(batch: DataFrame, batch_id: int, out_root: str, k: int) -> None:
     spark = batch.sparkSession
-    prev_path = versioned.latest_batch_before(spark, out_root, batch_id)
+    first = versioned.first_batch(spark, out_root)
+    prev_path = versioned.latest_batch_before(spark, out_root, first + batch_id, first)
     prev = (spark.read.parquet(prev_path).select("author", "n") if prev_path
             else spark.createDataFrame([], "author string, n bigint"))
     changed = batch.select("author", "n")
     candidates = prev.join(changed, "author", "left_anti").unionByName(changed)
-    versioned.publish_batch(top_k(candidates, "author", k), out_root, batch_id)
+    versioned.publish_batch(top_k(candidates, "author", k), out_root, first + batch_id)
 
 
 def streaming_top_authors(pubs_stream: DataFrame, out_root: str, checkpoint: str, k: int = 100,

@@ -184,3 +184,28 @@ def test_text_request_source(spark, sf01, scratch):
     summary = read_output(spark, out, "summary", request_plans.OUTPUT_SCHEMAS["summary"]).collect()
     assert sorted(r.kind for r in summary) == ["author", "clique", "illegal"]
     assert all(r.n is None or r.n >= 0 for r in summary)
+
+
+def test_new_checkpoints_on_the_same_output_lose_nothing(spark, sf01, scratch):
+    import datetime as dt
+    schema = request_plans.REQUEST_SCHEMA
+    out = f"{scratch}/out"
+    # Made-up requests, each arriving at a stream of its own that writes to one output.
+    for number in (1, 2, 3):
+        src = f"{scratch}/src{number}"
+        spark.createDataFrame([(number, dt.datetime(2024, 1, 1), "author: tambesku")], schema).write.parquet(src)
+        for _ in range(2):  # the second start is a restart with nothing new
+            request_stream(spark.readStream.schema(schema).parquet(src), f"{sf01}/publications.parquet", out,
+                           f"{scratch}/ckpt{number}", trigger={"availableNow": True}, outputs=("summary",)).awaitTermination()
+    summary = read_output(spark, out, "summary", request_plans.OUTPUT_SCHEMAS["summary"])
+    assert sorted(r.request_id for r in summary.collect()) == [1, 2, 3]
+
+
+def test_statistics_and_rankings_start_anew_with_a_new_checkpoint(spark, odd, scratch):
+    for leg in ("a", "b"):
+        streaming_log_stats(spark.readStream.schema(streams.LINE_SCHEMA).option("pathGlobFilter", "uptime_lines.parquet").parquet(odd),
+                            f"{scratch}/stats", f"{scratch}/stats-{leg}", trigger={"availableNow": True}).awaitTermination()
+        streaming_top_authors(spark.readStream.schema(streams.PUBLICATION_SCHEMA).option("pathGlobFilter", "publications.parquet").parquet(odd),
+                              f"{scratch}/top", f"{scratch}/top-{leg}", trigger={"availableNow": True}).awaitTermination()
+    assert_same_rows(read_log_stats(spark, f"{scratch}/stats"), logs.LOG_STATS_SQL, odd)
+    assert_same_rows(versioned.read_current(spark, f"{scratch}/top", prefix="batch="), bibliography.TOP_AUTHORS_SQL, odd)
