@@ -7,8 +7,13 @@ lower-cased and split on single spaces, and empty tokens are dropped.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # An inline tag: '<', an optional '/', letters or digits, '>'.
 INLINE_TAG_PATTERN = r"</?[A-Za-z0-9]+>"
@@ -27,3 +32,12 @@ def title_words(title) -> Column:
     cleaned = F.lower(F.regexp_replace(strip_inline_tags(title), ASCII_PUNCT_PATTERN, ""))
     words = F.split(cleaned, " ", -1)
     return F.coalesce(F.filter(words, lambda w: w != ""), F.array().cast("array<string>"))
+
+
+@F.pandas_udf(StringType())
+def folded_name(names: pd.Series) -> pd.Series:
+    """Names without case, accents and extra spaces.  Spark has no Unicode decomposition."""
+    def fold(name: str) -> str:
+        letters = (c for c in unicodedata.normalize("NFD", name.lower()) if unicodedata.category(c)[0] != "M")
+        return re.sub(" +", " ", "".join(letters)).strip(" ")
+    return names.map(fold, na_action="ignore")

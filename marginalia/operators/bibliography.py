@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginalia.functions.text import title_words
+from marginalia.functions.text import folded_name, title_words
 from marginalia.functions.venues import DEFAULT_MIN_YEAR, DEFAULT_VENUES, venue_of, venue_year_condition
 from marginalia.operators.sizing import bounded_broadcast
 
@@ -152,3 +152,12 @@ def author_career(pubs: DataFrame) -> DataFrame:
     return names.groupBy("author").agg(
         F.count(F.lit(1)).alias("n_papers"), F.min("year").alias("first_year"),
         F.max("year").alias("last_year"), F.count_distinct("year").alias("n_years"))
+
+
+def author_name_variants(pubs: DataFrame) -> DataFrame:
+    """``(author, preferred, n)`` for names that differ from another one only in case, accents or
+    spacing.  The preferred spelling is the most frequent, then the first in code point order."""
+    counts = author_counts(pubs).withColumn("folded", folded_name("author"))
+    best = counts.groupBy("folded").agg(
+        F.min(F.struct(-F.col("n"), "author"))["author"].alias("preferred"), F.count(F.lit(1)).alias("n_names"))
+    return counts.join(best.where("n_names > 1"), "folded").select("author", "preferred", "n")

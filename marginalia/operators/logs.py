@@ -8,11 +8,15 @@ bytes).  Order-dependent steps use the blocked operators of
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginalia.functions.uptime import clock_seconds, is_sample, load_value, parse_sample_columns, uptime_minutes
-from marginalia.operators.ordered import DEFAULT_BLOCK, previous_row
+from marginalia.operators.ordered import DEFAULT_BLOCK, exclusive_running_sum, previous_row
 
 LOAD_METRICS = ("load1", "load5", "load15")
 NOMINAL_GAP_S = 10
@@ -147,3 +151,56 @@ def log_restart_points(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> Dat
     return (previous_row(samples, ["log_id"], "line_no", ["uptime_min"], block_size=block_size)
             .where(F.col("uptime_min") < F.col("prev_uptime_min"))
             .select("log_id", "line_no", "uptime_min", "prev_line_no", "prev_uptime_min"))
+
+
+def hourly_load(samples: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(host, hour, n_samples, avg_load5, max_load5)`` on real dates.
+
+    A log is named ``<host>-<yyyymmdd>``, perhaps with ``-<n>`` behind; that is the date of its first
+    sample, and each time its clock goes back a day has passed.  Logs named otherwise are left out.
+    """
+    name = r"(?s)^(.+)-([0-9]{8})(?:-[0-9]+)?\z"
+    first_day = F.try_to_timestamp(F.nullif(F.regexp_extract("log_id", name, 2), F.lit("")), F.lit("yyyyMMdd"))
+    dated = samples.select("log_id", "line_no", "clock_s", "load5", F.unix_seconds(first_day).alias("day_s"))
+    paired = previous_row(dated.where(F.col("day_s").isNotNull()), ["log_id"], "line_no", ["clock_s"], block_size=block_size)
+    turned = paired.withColumn("turned", F.coalesce((F.col("clock_s") < F.col("prev_clock_s")).cast("long"), F.lit(0)))
+    days = exclusive_running_sum(turned, ["log_id"], "line_no", "turned", "days", block_size)
+    at = F.col("day_s") + (F.col("days") + F.col("turned")) * SECONDS_PER_DAY + F.col("clock_s")
+    hour = F.timestamp_seconds(at - at % 3600)
+    return days.groupBy(F.regexp_extract("log_id", name, 1).alias("host"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_samples"), _exact_mean("load5"), F.max("load5").alias("max_load5"))
+
+
+def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """MD5 of each log in lines sorted by log; a log may span batches, so one digest stays open."""
+    open_log, digest = None, None
+    for batch in batches:
+        done = []
+        for log_id, lines in batch.groupby("log_id", sort=False)["line"]:
+            if log_id != open_log:
+                if digest:
+                    done.append((open_log, digest.hexdigest()))
+                open_log, digest = log_id, hashlib.md5(usedforsecurity=False)
+            digest.update(("\n".join(lines) + "\n").encode())
+        yield pd.DataFrame(done, columns=["log_id", "collected_md5"])
+    if digest:
+        yield pd.DataFrame([(open_log, digest.hexdigest())], columns=["log_id", "collected_md5"])
+
+
+def log_copy_verify(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(copy_id, log_id, status, n_versions)`` for every copy of a log file.
+
+    ``status`` says whether the copy's checksum is that of the collected log (``same``, ``different``,
+    or ``unknown`` without a checksum); ``n_versions`` counts the log's different checksums.  A
+    checksum needs a log's bytes in order, so each log streams through one task, a batch at a time.
+    """
+    copies = copies.select("copy_id", "log_id", F.lower("md5").alias("md5"))
+    versions = copies.groupBy("log_id").agg(F.count_distinct("md5").alias("n_versions"))
+    collected = (lines.select("log_id", "line_no", "line").join(versions, "log_id", "left_semi")
+                 .repartition("log_id").sortWithinPartitions("log_id", "line_no").select("log_id", "line")
+                 .mapInPandas(_digests, "log_id string, collected_md5 string"))
+    known = versions.join(collected, "log_id", "left").withColumn(
+        "collected_md5", F.coalesce("collected_md5", F.md5(F.lit("").cast("binary"))))
+    status = (F.when(F.col("md5").isNull(), "unknown").when(F.col("md5") == F.col("collected_md5"), "same")
+              .otherwise("different"))
+    return copies.join(known, "log_id").select("copy_id", "log_id", status.alias("status"), "n_versions")

@@ -116,6 +116,11 @@ def author_career(spark, tables_dir) -> DataFrame:
     return bib.author_career(_pubs(spark, tables_dir, "author", "year"))
 
 
+def author_name_variants(spark, tables_dir) -> DataFrame:
+    """Author names that differ only in case, accents or spacing, with their preferred spelling."""
+    return bib.author_name_variants(_pubs(spark, tables_dir, "author"))
+
+
 # Reference SQL (DuckDB dialect, tables as views) used by the tests.  DuckDB lower-cases
 # 'İ' to a plain 'i', unlike Unicode (and Spark), so the SQL spells that mapping out.
 VENUE_FILTER_SQL = """(year >= 2000 AND (contains(url, 'db/journals/pvldb') OR contains(url, 'db/conf/sigmod')

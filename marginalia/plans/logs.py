@@ -110,6 +110,11 @@ def log_file_check(spark, tables_dir) -> DataFrame:
     return logs.log_file_check(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def log_copy_verify(spark, tables_dir) -> DataFrame:
+    """Whether each copy of a log file holds the bytes of the collected log, by checksum."""
+    return logs.log_copy_verify(_lines(spark, tables_dir), read_table(spark, tables_dir, "log_copies"))
+
+
 def raw_log_lines(spark: SparkSession, logs_path: str) -> DataFrame:
     """``(log_id, line_no, line)`` from raw log files; ``log_id`` is the file name without
     its extension, lines are numbered per file in file order."""
@@ -126,6 +131,11 @@ def ingest_log_files(spark: SparkSession, logs_path: str, out_root: str) -> Data
     return versioned.read_current(spark, f"{out_root}/samples")
 
 
+def log_file_hourly_load(spark: SparkSession, logs_path: str, out_root: str) -> DataFrame:
+    """Ingest raw log files as :func:`ingest_log_files` does; return each host's load per hour."""
+    return logs.hourly_load(ingest_log_files(spark, logs_path, out_root))
+
+
 def log_files_from_disk(spark: SparkSession, logs_path: str) -> DataFrame:
     """``(log_id, host, mtime, size_bytes)`` of raw log files named ``<host>-<yyyymmdd>...``."""
     files = file_mtimes(spark, logs_path)
@@ -206,3 +216,12 @@ SELECT coalesce(f.log_id, c.log_id) AS log_id, coalesce(f.n_copies, 0) AS n_copi
        coalesce(c.n_lines, 0) AS n_lines, coalesce(c.line_bytes, 0) AS line_bytes
 FROM f FULL OUTER JOIN c ON f.log_id = c.log_id
 """
+
+LOG_COPY_VERIFY_SQL = """
+WITH collected AS (SELECT log_id, md5(string_agg(line || chr(10), '' ORDER BY line_no)) AS digest
+                   FROM uptime_lines GROUP BY log_id),
+versions AS (SELECT log_id, count(DISTINCT lower(md5)) AS n_versions FROM log_copies GROUP BY log_id)
+SELECT copy_id, c.log_id, CASE WHEN c.md5 IS NULL THEN 'unknown'
+         WHEN lower(c.md5) = coalesce(digest, md5('')) THEN 'same' ELSE 'different' END AS status, n_versions
+FROM log_copies c JOIN versions USING (log_id) LEFT JOIN collected USING (log_id)
+"""

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("publications", "stopwords", "dump_lines", "requests", "uptime_lines", "log_files",
+TABLES = ("publications", "stopwords", "dump_lines", "requests", "uptime_lines", "log_files", "log_copies",
           "cells", "cell_updates")
 
 

@@ -27,3 +27,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(getattr(plans, name)(spark, tables_dir), sql, tables_dir)
+
+
+def test_name_variants_share_the_most_frequent_spelling(spark):
+    from marginalia.operators.bibliography import author_name_variants
+    # Made-up names.
+    rows = [(["Émile Exga", "emile  exga", None],), (["Émile Exga", "Ann Lee"],), (["Bo Li ", "bo li"],), (["Bo Li 0002"],), (None,)]
+    got = {tuple(r) for r in author_name_variants(spark.createDataFrame(rows, "author array<string>")).collect()}
+    assert got == {("Émile Exga", "Émile Exga", 2), ("emile  exga", "Émile Exga", 1), ("Bo Li ", "Bo Li ", 1), ("bo li", "Bo Li ", 1)}

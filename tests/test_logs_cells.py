@@ -68,3 +68,34 @@ def test_raw_log_files(spark, scratch):
                                                                   ("wrk-2-20240101", "wrk-2")]
     lag = dict((r.log_id, r.lag_s) for r in log_lag(files, "wrk-1-20240101").collect())
     assert lag == {"wrk-1-20240101": 0, "wrk-2-20240101": 1020}
+
+
+def test_hourly_load_follows_the_clock_past_midnight(spark):
+    import datetime as dt
+    # Made-up samples; blocks of two lines, so that days carry over from block to block.
+    clocks = [86395, 5, 3600, 10, 20]
+    rows = [("wrk-0001-20230105", i + 1, c, 1.0 + i) for i, c in enumerate(clocks)] + [("other", 1, 0, 9.0), ("x-20231399", 1, 0, 9.0)]
+    samples = spark.createDataFrame(rows, "log_id string, line_no bigint, clock_s int, load5 double")
+    from marginalia.operators.logs import hourly_load
+    got = {(r.host, r.hour): (r.n_samples, r.avg_load5, r.max_load5) for r in hourly_load(samples, block_size=2).collect()}
+    at = lambda day, hour: ("wrk-0001", dt.datetime(2023, 1, day, hour))
+    assert got == {at(5, 23): (1, 1.0, 1.0), at(6, 0): (1, 2.0, 2.0), at(6, 1): (1, 3.0, 3.0), at(7, 0): (2, 4.5, 5.0)}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_log_copies_match_reference_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(logs.log_copy_verify(spark, tables_dir), logs.LOG_COPY_VERIFY_SQL, tables_dir)
+
+
+def test_log_checksums_span_batches():
+    import hashlib
+
+    import pandas as pd
+    from marginalia.operators.logs import _digests
+    # Made-up lines, with a log cut across two batches and an empty batch.
+    batches = [pd.DataFrame({"log_id": ids, "line": lines}) for ids, lines in
+               ((["a", "b"], ["1", "é"]), ([], []), (["b", "c"], ["", "3"]))]
+    got = pd.concat(_digests(iter(batches)))
+    md5 = lambda text: hashlib.md5(text.encode()).hexdigest()
+    assert list(got.itertuples(index=False, name=None)) == [("a", md5("1\n")), ("b", md5("é\n\n")), ("c", md5("3\n"))]
