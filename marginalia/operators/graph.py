@@ -23,14 +23,14 @@ from marginalia.operators.bibliography import with_venue
 from marginalia.session import checkpoint_root, materialize
 
 
-def _distinct_names(col="author"):
+def distinct_names(col="author"):
     return F.array_sort(F.array_distinct(F.filter(col, lambda a: a.isNotNull())))
 
 
 def coauthor_pairs(pubs: DataFrame, *keep: str) -> DataFrame:
     """``(*keep, author_a, author_b)``, one row per paper and unordered pair of distinct
     names on it, with the requested paper columns carried along."""
-    names = pubs.select(*keep, _distinct_names().alias("names")).where(F.size("names") >= 2)
+    names = pubs.select(*keep, distinct_names().alias("names")).where(F.size("names") >= 2)
     # One author at a time meets the later ones, so no row ever holds all pairs of a paper.
     each = names.select(*keep, "names", F.posexplode("names").alias("i", "author_a"))
     return each.select(*keep, "author_a", F.explode(F.slice("names", F.col("i") + 2, F.size("names"))).alias("author_b"))
@@ -43,7 +43,7 @@ def coauthor_pair_counts(pubs: DataFrame) -> DataFrame:
 
 def author_coauthor_degree(pubs: DataFrame) -> DataFrame:
     """``(author, n_papers, n_coauthors)`` for every distinct name."""
-    papers = (pubs.select(F.explode(_distinct_names()).alias("author"))
+    papers = (pubs.select(F.explode(distinct_names()).alias("author"))
               .groupBy("author").agg(F.count(F.lit(1)).alias("n_papers")))
     pairs = coauthor_pairs(pubs).distinct()
     both = pairs.select(F.col("author_a").alias("author")).unionAll(pairs.select(F.col("author_b").alias("author")))
@@ -104,7 +104,7 @@ def coauthor_components(pubs: DataFrame) -> DataFrame:
     Names take part in the rounds as 64-bit hashes; a component's smallest name is looked up
     at the end.
     """
-    names = pubs.select(_distinct_names().alias("names")).where(F.size("names") >= 1)
+    names = pubs.select(distinct_names().alias("names")).where(F.size("names") >= 1)
     ids = F.transform("names", lambda a: F.xxhash64(a))
     nodes = names.select(F.explode("names").alias("author")).distinct().withColumn("node", F.xxhash64("author"))
     # A star per paper: every other name links to the paper's first name.
@@ -124,7 +124,7 @@ def author_hop_distance(pubs: DataFrame, seed: str) -> DataFrame:
     """
     checkpoint_root(pubs.sparkSession)
     # The id is assigned per paper in its own projection, before the names are exploded.
-    papers = pubs.select(F.monotonically_increasing_id().alias("row_id"), _distinct_names().alias("names"))
+    papers = pubs.select(F.monotonically_increasing_id().alias("row_id"), distinct_names().alias("names"))
     incidence = materialize(papers.select("row_id", F.explode("names").alias("author")), "hops-incidence")
     frontier = materialize(incidence.where(F.col("author") == seed).select("author").distinct(), "hops-frontier")
     visited = frontier.withColumn("hops", F.lit(0))
