@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from marginalia.llm.storage import filesystem
 from marginalia.llm.words import Words, covered, mix, slices
+from marginalia.operators.sizing import bounded_broadcast
 from marginalia.session import materialize, work_path
 
 ORDER = 3
@@ -242,11 +243,13 @@ def judge(documents: DataFrame, margin: float = MARGIN, chance: float = CHANCE,
     """
     counts = materialize(gram_counts(documents), "gram-counts")
     scores = materialize(text_scores(documents, stored_model(counts), key=key), "text-scores")
-    usual = scores.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 1000).alias("usual"))
+    usual = materialize(scores.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 1000).alias("usual")),
+                        "usual-surprise")
     room = margin + chance * F.col("spread") / F.sqrt("n_scored")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     odd = F.abs(F.col("surprise") - F.col("usual")) > room
-    return (scores.join(usual, "lang")
+    # One row a language: documents of a common language need not meet in one task.
+    return (scores.join(bounded_broadcast(usual), "lang")
             .select(key, *_STATISTICS, failed.alias("base_failed"),
                     (~failed & ~F.coalesce(odd, F.lit(False))).alias("kept"),
                     F.exp("surprise").alias("perplexity"), F.exp(F.col("usual") - room).alias("lower"),
