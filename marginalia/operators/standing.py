@@ -75,12 +75,12 @@ def _regroup(edges: DataFrame, nodes: DataFrame, total: int, sweep: int) -> Data
     return best.select("node", "weight", F.when(moves, F.col("best.group")).otherwise(F.col("current")).alias("group"))
 
 
-def coauthor_communities(pubs: DataFrame, sweeps: int = 4) -> DataFrame:
+def coauthor_communities(pubs: DataFrame, sweeps: int = 8) -> DataFrame:
     """``(author, community, community_size)``: groups of authors who write mostly with each other.
 
     Louvain's method: authors move between groups while that raises modularity, for ``sweeps``
-    rounds; then each group becomes one node, and the same is done again until no groups
-    merge.  A community is named after its smallest author name.  Authors without co-authors
+    rounds; then each group becomes one node, and the same is done again until less than a
+    hundredth of the groups merge.  A community is named after its smallest author name.  Authors without co-authors
     have no row.
     """
     pairs = coauthor_pair_counts(pubs)
@@ -100,7 +100,7 @@ def coauthor_communities(pubs: DataFrame, sweeps: int = 4) -> DataFrame:
         merged = materialize(nodes.groupBy(F.col("group").alias("node")).agg(F.sum("weight").alias("weight")),
                              "communities-nodes")
         n_groups = merged.count()
-        if n_groups == n_nodes:
+        if n_groups > 0.99 * n_nodes:
             break
         edges = materialize(
             edges.join(groups.toDF("u", "to_u"), "u").join(groups.toDF("v", "to_v"), "v")
