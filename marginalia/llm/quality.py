@@ -1,42 +1,47 @@
 """Quality rules for documents: text statistics and n-gram perplexity.
 
-Perplexity comes from a modified Kneser-Ney model over byte trigrams.  Spark counts the
-trigrams of every document, language by language, and computes discounts, back-off weights
-and probabilities with joins and windows.  The result is stored as arrays sorted by n-gram.
-Scoring tasks read only the languages that they meet; a language has at most 2**24 trigrams,
-whatever the size of the corpus.
-
-A document is judged by its mean surprise per byte against the median of its language.  It
-may differ by ``margin``, plus what chance allows a text of its length.  Text above the band
-is noise, text below it is repetitive or written by rote.
-
-Null texts count as empty; a null language is a language of its own.  Texts under three
-bytes have no perplexity and are judged by the other rules alone.  Repeated rows are kept and
-each is judged.
+Perplexity comes from a modified Kneser-Ney model over words and word pairs, kept as a table
+by language and n-gram.  It grows with the corpus, and no task holds a language.  Texts are
+scored in chunks: each chunk's different n-grams are joined to the model, and the values found
+meet the chunk's texts again.
+
+An n-gram counts once for each text that holds it, less one for the text that is judged, so no
+text makes itself likely.
+
+A document is judged by its mean surprise per word against the median of its language.  It may
+differ by ``WIDTH`` times the spread in that language, or what chance allows a text of its
+length if that is more.  Text above the band is noise, text below it is repetitive or written by rote.
+
+Null texts count as empty; a null language is a language of its own.  Texts without words and
+languages with under ``TEXTS`` texts are judged by the other rules alone.  Repeated rows are
+kept and each is judged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import sha1
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.dataset as ds
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginalia.llm.storage import filesystem
+from marginalia.llm.similar_texts import ngram_sets
 from marginalia.llm.words import Words, covered, mix, slices
 from marginalia.operators.sizing import bounded_broadcast
-from marginalia.session import materialize, work_path
-
-ORDER = 3
-MARGIN = 0.08  # nats per byte
-CHANCE = 2.0  # standard errors
+from marginalia.session import materialize
+
+WIDTH = 2.5  # standard deviations
+CHANCE = 2.0  # nats: least deviation of one word's surprise
+TEXTS = 20
+CHUNK_BYTES = 16 << 20
+SKETCH = 16  # least hashes kept of each text
+AGREE = 6  # of them, in texts that count once
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CHARACTER = (np.arange(256) & 0xC0) != 0x80
+_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 # --- text statistics -------------------------------------------------------------------
@@ -77,181 +82,237 @@ def text_statistics(words: Words, window: int = 5) -> dict[str, np.ndarray]:
             "n_repeat_words": np.bincount(words.text_of[repeated], minlength=texts)}
 
 
-# --- language model --------------------------------------------------------------------
+# --- texts and their copies ------------------------------------------------------------
 
-def _grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text and packed value of every run of ``order`` bytes inside a text."""
-    n = max(0, len(data) - order + 1)
-    gram = np.zeros(n, np.uint32)
-    for i in range(order):
-        gram = (gram << np.uint32(8)) | data[i:n + i]
-    inside = np.ones(len(data) + 1, bool)
-    for i in range(1, order):
-        inside[np.maximum(offsets[1:] - i, 0)] = False
-    inside = inside[:n]
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
-    return text[inside], gram[inside]
+def _codes(langs: pa.Array) -> np.ndarray:
+    """A 64-bit code of each row's language."""
+    langs = langs.dictionary_encode()
+    codes = [int.from_bytes(sha1(x.encode()).digest()[:8], "little") for x in langs.dictionary.to_pylist()]
+    return np.array(codes, np.uint64)[langs.indices.to_numpy()]
 
 
-def gram_counts(documents: DataFrame, order: int = ORDER) -> DataFrame:
-    """``lang``, ``gram``, ``n``: how often each run of bytes occurs in each language."""
+def _sketches(words: Words, codes: np.ndarray, window: int = 3) -> np.ndarray:
+    """For each text the least value of its word windows under ``SKETCH`` hash functions.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words in slices(batches, "text", size=4 << 20):
-            langs = rows.column(0).dictionary_encode()
-            text, gram = _grams(words.data, words.offsets, order)
-            code = langs.indices.to_numpy().astype(np.uint64)[text]
-            key, n = np.unique((code << np.uint64(8 * order)) | gram, return_counts=True)
+    Two texts agree in such a value with the probability that is their windows' overlap.
+    """
+    grams, bounds = ngram_sets(words, window)
+    filled = np.flatnonzero(np.diff(bounds))
+    out = np.zeros((len(codes), SKETCH), np.uint64)
+    grams = grams ^ np.repeat(codes, np.diff(bounds))
+    for i in range(SKETCH if len(filled) else 0):
+        out[filled, i] = np.minimum.reduceat(mix(grams + np.uint64(i * 0x9E3779B97F4A7C1)), bounds[filled])
+    return out.view(np.int64)
+
+
+def described(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents with text statistics, a ``sketch`` and the ``chunk`` in which they are scored."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, task = 0, TaskContext.get().partitionId() << 32
+        for rows, words in slices(batches, "text"):
+            numbers = text_statistics(words)
+            sketch = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * SKETCH),
+                                              pa.array(_sketches(words, _codes(rows.column(1))).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(key >> np.uint64(8 * order))),
-                 pa.array((key & np.uint64((1 << 8 * order) - 1)).astype(np.int64)), pa.array(n.astype(np.int64))],
-                names=["lang", "gram", "n"])
+                [*rows.columns, *(pa.array(numbers[c].astype(np.int64)) for c in _STATISTICS), sketch,
+                 pa.array(np.full(rows.num_rows, task + done // CHUNK_BYTES))],
+                names=[key, "lang", "text", *_STATISTICS, "sketch", "chunk"])
+            done += len(words.data)
 
-    rows = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    return (rows.mapInArrow(count, "lang string, gram long, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    rows = documents.select(key, F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    kind = rows.schema[key].dataType.simpleString()
+    found = rows.mapInArrow(describe, f"`{key}` {kind}, lang string, text string, "
+                            + ", ".join(f"{c} long" for c in _STATISTICS) + ", sketch array<long>, chunk long")
+    return found.withColumn("row", F.monotonically_increasing_id())
 
 
-def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """Interpolated modified Kneser-Ney estimates of all orders from the counts of the highest.
+# --- language model --------------------------------------------------------------------
 
-    Rows: ``lang``, ``kind`` (p: probability of an n-gram's last byte; g: back-off weight of a
-    context), ``level`` (length of the n-gram), ``gram``, ``value`` (natural logarithm).
-    """
-    levels = {order: counts}
-    for k in range(order - 1, 0, -1):  # lower orders count the different bytes seen before
-        levels[k] = (levels[k + 1].groupBy("lang", F.col("gram").bitwiseAND((1 << 8 * k) - 1).alias("gram"))
-                     .agg(F.count("*").alias("n")))
-    lower, out = None, None
-    for k in range(1, order + 1):
-        ones, twos, threes, fours = (F.count_if(F.col("n") == i) for i in (1, 2, 3, 4))
-        share = ones / (ones + 2 * twos)
-
-        def discount(i: int, more: Column, fewer: Column, share: Column = share) -> Column:
-            rule = F.when((more > 0) & (fewer > 0), i - (i + 1) * share * more / fewer).otherwise(F.lit(0.5))
-            return F.greatest(F.lit(0.1), F.least(rule, F.lit(i - 0.1)))
-
-        discounts = levels[k].groupBy("lang").agg(
-            discount(1, twos, ones).alias("d1"), discount(2, threes, twos).alias("d2"),
-            discount(3, fours, threes).alias("d3"))
-        context = Window.partitionBy("lang", F.shiftright("gram", 8))
-        cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        rows = (levels[k].join(discounts, "lang").withColumn("cut", cut)
-                .withColumn("total", F.sum("n").over(context))
-                .withColumn("left", F.sum("cut").over(context) / F.col("total")))
-        if lower is None:
-            rows = rows.withColumn("below", F.lit(1 / 256))
-        else:
-            rows = rows.withColumn("end", F.col("gram").bitwiseAND((1 << 8 * (k - 1)) - 1)).join(
-                lower.select("lang", F.col("gram").alias("end"), F.col("p").alias("below")), ["lang", "end"])
-        lower = rows.withColumn("p", (F.col("n") - F.col("cut")) / F.col("total") + F.col("left") * F.col("below"))
-        level = F.lit(k).alias("level")
-        both = lower.select("lang", F.lit("p").alias("kind"), level, "gram", F.log("p").alias("value")).union(
-            rows.select("lang", F.lit("g"), level, F.shiftright("gram", 8), F.log("left")).distinct())
-        out = both if out is None else out.union(both)
-    return out
-
-
-class Model:
-    """One language's estimates: for each kind and level, sorted n-grams and their values."""
-
-    def __init__(self, table: pa.Table, order: int):
-        self.order = order
-        self.parts = {}
-        for kind in "pg":
-            for level in range(1, order + 1):
-                part = table.filter((pc.field("kind") == kind) & (pc.field("level") == level)).sort_by("gram")
-                self.parts[kind, level] = (part["gram"].to_numpy().astype(np.uint32),
-                                           part["value"].to_numpy().astype(np.float32))
-
-    def _find(self, kind: str, level: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = self.parts[kind, level]
-        if not len(keys):
-            return np.zeros(len(grams), bool), np.zeros(len(grams), np.float32)
-        at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
-        found = keys[at] == grams
-        return found, np.where(found, values[at], np.float32(0))
-
-    def log_p(self, grams: np.ndarray, level: int | None = None) -> np.ndarray:
-        """Log probability of each n-gram's last byte; unseen ones back off to a shorter context."""
-        level = self.order if level is None else level
-        if level == 0:
-            return np.full(len(grams), -np.log(256), np.float32)
-        found, out = self._find("p", level, grams)
-        if not found.all():
-            rest = grams[~found]
-            out[~found] = self._find("g", level, rest >> np.uint32(8))[1] + self.log_p(
-                rest & np.uint32((1 << 8 * (level - 1)) - 1), level - 1)
-        return out
-
-
-def stored_model(counts: DataFrame, order: int = ORDER) -> str:
-    """Write the model of ``counts`` to shared storage, sorted by language; return its path."""
-    path = work_path(counts.sparkSession, "ngram-model")
-    kneser_ney(counts, order).sort("lang").write.parquet(path)
-    return path
+def _pairs(words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word and the one before it, hashed with the language; a text starts after its language's code."""
+    tail = mix(words.hashes ^ codes[words.text_of])
+    head = np.r_[np.uint64(0), tail[:-1]][:len(tail)]
+    first = words.first[:-1][words.counts > 0]
+    head[first] = codes[words.text_of[first]]
+    return head, tail
 
 
-# --- verdicts --------------------------------------------------------------------------
+def _name(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    return mix(head + np.uint64(0x632BE59BD9B4E019)) ^ tail
 
-_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+def chunk_ngrams(texts: DataFrame) -> DataFrame:
+    """``chunk``, ``lang``, ``head``, ``tail`` and ``n``, the number of texts other than copies that
+    hold the n-gram, for each chunk.  ``head`` is 0 for single words."""
 
-def text_scores(documents: DataFrame, model: str, order: int = ORDER, key: str = "doc_id") -> DataFrame:
-    """``key``, ``lang``, the text statistics, and ``n_scored``, ``surprise`` (mean, in nats per
-    byte) and ``spread`` (its standard deviation over the bytes) of each document."""
+    def total(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        head, tail, lang, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+        _, at, which = np.unique(_name(head, tail), return_index=True, return_inverse=True)
+        return head[at], tail[at], lang[at], np.bincount(which, n, len(at)).astype(np.int64)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = filesystem(model)
-        source = ds.dataset(path, filesystem=files)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: dict[str, int] = {}
+        parts: list[tuple[np.ndarray, ...]] = []
+        chunk = None
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            head, tail, lang, n = total(parts)
+            langs = pa.array(list(names), pa.string())
+            for at in range(0, len(n), 1 << 18):
+                part = slice(at, at + (1 << 18))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n[part]), chunk)), langs.take(pa.array(lang[part])),
+                     pa.array(head[part].view(np.int64)), pa.array(tail[part].view(np.int64)), pa.array(n[part])],
+                    names=["chunk", "lang", "head", "tail", "n"])
+
+        for batch, words in slices(batches, "text"):
+            chunks = batch.column(0).to_numpy()
+            codes = _codes(batch.column(1))
+            lang = np.array([names.setdefault(x, len(names)) for x in batch.column(1).to_pylist()], np.int32)
+            fresh = ~batch.column(3).to_numpy(zero_copy_only=False)
+            head, tail = _pairs(words, codes)
+            text = words.text_of
+            filled = np.flatnonzero(words.counts)
+            head, tail, text = (np.r_[head, np.zeros(len(tail) + len(filled), np.uint64)],
+                                np.r_[tail, tail, codes[filled]], np.r_[text, text, filled])
+            _, at = np.unique(mix(_name(head, tail)) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
+            for c in np.unique(chunks):
+                if chunk is not None and c != chunk and parts:
+                    yield from rows()
+                    parts = []
+                chunk = c
+                mine = at[chunks[text[at]] == c]
+                if len(mine):
+                    parts.append((head[mine], tail[mine], lang[text[mine]], fresh[text[mine]]))
+        if parts:
+            yield from rows()
+
+    return (texts.select("chunk", "lang", "text", "copy")
+            .mapInArrow(count, "chunk long, lang string, head long, tail long, n long"))
+
+
+def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``counts`` with the part ``cut`` off each count n, and per language the share that is ``left``."""
+    ones, twos, threes, fours = (F.count_if(F.col("n") == i) for i in (1, 2, 3, 4))
+    share = ones / F.greatest(ones + 2 * twos, F.lit(1))
+
+    def discount(i: int, more: Column, fewer: Column) -> Column:
+        rule = F.when((more > 0) & (fewer > 0), i - (i + 1) * share * more / fewer).otherwise(F.lit(0.5))
+        return F.greatest(F.lit(0.1), F.least(rule, F.lit(i - 0.1)))
+
+    discounts = bounded_broadcast(counts.groupBy("lang").agg(
+        discount(1, twos, ones).alias("d1"), discount(2, threes, twos).alias("d2"), discount(3, fours, threes).alias("d3")))
+    cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+    counts = counts.join(discounts, "lang").withColumn("cut", cut).drop("d1", "d2", "d3")
+    left = counts.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"),
+                                      F.count("*").alias("kinds"))
+    return counts, left
+
+
+def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Interpolated modified Kneser-Ney estimates from the number of texts ``n`` of each n-gram.
+
+    First ``head``, ``tail``, ``value`` (log probability of the tail) and ``back`` (of single words:
+    log weight of backing off after it); then ``lang`` and ``unseen``, the log probability of a new word.
+    """
+    pairs = counts.where("head != 0")
+    # A word's count is that of the different words before it.  Of those met in one text only,
+    # the text that is judged has its share, and they are left out with it.
+    before = pairs.groupBy("lang", "tail").agg(F.count_if(F.col("n") > 1).alias("many"), F.count_if(F.col("n") == 1).alias("once"))
+    others = F.round(F.col("many") + F.col("once") * (1 - 1 / F.col("n"))).cast("long")
+    words = (counts.where("head = 0 and n > 0").join(before, ["lang", "tail"])
+             .select("lang", "tail", others.alias("n")).where("n > 0"))
+    words, left = _discounted(materialize(words, "word-counts"))
+    left = materialize(left.withColumn("new", F.col("left") / (F.col("kinds") + 1)), "new-words")
+    words = words.join(bounded_broadcast(left), "lang").select(
+        "tail", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("new")).alias("p"))
+    pairs = _discounted(pairs.where("n > 1").withColumn("n", F.col("n") - 1))[0]
+    after = pairs.groupBy("head").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
+    below = words.withColumnRenamed("p", "below")
+    seen = (pairs.join(after, "head").join(below, "tail").select(
+        "head", "tail", F.log((F.col("n") - F.col("cut")) / F.col("total") + F.col("left") * F.col("below")).alias("value"),
+        F.lit(None).cast("double").alias("back")))
+    single = words.join(after.withColumnRenamed("head", "tail"), "tail", "full").select(
+        F.lit(0).cast("long").alias("head"), "tail", F.log("p").alias("value"), F.log("left").alias("back"))
+    return seen.union(single), left.select("lang", F.log("new").alias("unseen"))
 
-        @lru_cache(maxsize=8)
-        def of(lang: str) -> Model:
-            return Model(source.to_table(filter=ds.field("lang") == lang), order)
 
-        for rows, words in slices(batches, "text"):
-            texts = rows.num_rows
-            langs = rows.column(1).dictionary_encode()
-            code = langs.indices.to_numpy()
-            text, gram = _grams(words.data, words.offsets, order)
-            log_p = np.zeros(len(gram), np.float32)
-            for i, lang in enumerate(langs.dictionary.to_pylist()):
-                mine = np.flatnonzero(code[text] == i)
-                log_p[mine] = of(lang).log_p(gram[mine])
-            n = np.bincount(text, minlength=texts)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                mean = -np.bincount(text, log_p, texts) / n
-                spread = np.sqrt(np.maximum(np.bincount(text, log_p.astype(float) ** 2, texts) / n - mean ** 2, 0))
-            numbers = text_statistics(words)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), *(pa.array(numbers[c].astype(np.int64)) for c in _STATISTICS),
-                 pa.array(n.astype(np.int64)), pa.array(mean, mask=n == 0), pa.array(spread, mask=n == 0)],
-                names=[key, "lang", *_STATISTICS, "n_scored", "surprise", "spread"])
+# --- verdicts --------------------------------------------------------------------------
+
+def text_scores(texts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key``, ``lang``, ``copy``, the text statistics and ``surprise`` (mean, in nats per word) of each text."""
+    ngrams = materialize(chunk_ngrams(texts), "chunk-ngrams")
+    counts = materialize(ngrams.groupBy("lang", "head", "tail").agg(F.sum("n").alias("n")).where("n > 0"), "ngram-counts")
+    model, new = kneser_ney(counts)
+    values = ngrams.select("chunk", "head", "tail").join(model, ["head", "tail"]).select("chunk", "head", "tail", "value", "back")
+    columns = [key, "lang", "copy", *_STATISTICS]
 
-    rows = documents.select(key, F.coalesce("lang", F.lit("")).alias("lang"), "text")
+    def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(keys):
+            return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return keys[at] == wanted, at
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        head, tail = (found[c].to_numpy().view(np.uint64) for c in ("head", "tail"))
+        name = np.where(head == 0, tail, _name(head, tail))
+        value, back = (found[c].to_numpy() for c in ("value", "back"))
+        tables = []
+        for mine in (head == 0, head != 0):
+            order = np.flatnonzero(mine)
+            order = order[np.argsort(name[order])]
+            tables.append((name[order], value[order], back[order]))
+        (single, p, weight), (pair, p_pair, _) = tables
+        out = []
+        for batch, words in slices(rows.to_batches(), "text"):
+            head, tail = _pairs(words, _codes(batch.column("lang")))
+            log_p = batch.column("unseen").to_numpy(zero_copy_only=False)[words.text_of]
+            for keys, numbers, wanted, add in ((single, p, tail, False), (single, weight, head, True),
+                                               (pair, p_pair, _name(head, tail), False)):
+                known, at = find(keys, wanted)
+                known[known] = ~np.isnan(numbers[at[known]])
+                log_p[known] = numbers[at[known]] + (log_p[known] if add else 0)
+            n = words.counts
+            total = np.bincount(words.text_of, log_p, len(n))
+            out.append(pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(-total / np.maximum(n, 1), mask=(n == 0) | np.isnan(total))],
+                names=[*columns, "surprise"]))
+        return pa.Table.from_batches(out, None if out else rows.select(columns).schema.append(pa.field("surprise", pa.float64())))
+
+    rows = texts.join(bounded_broadcast(new), "lang", "left").select(*columns, "text", "unseen", "chunk")
     kind = rows.schema[key].dataType.simpleString()
-    return rows.mapInArrow(score, f"`{key}` {kind}, lang string, " + ", ".join(f"{c} long" for c in _STATISTICS)
-                           + ", n_scored long, surprise double, spread double")
+    return rows.groupBy("chunk").cogroup(values.groupBy("chunk")).applyInArrow(
+        score, f"`{key}` {kind}, lang string, copy boolean, " + ", ".join(f"{c} long" for c in _STATISTICS) + ", surprise double")
 
 
-def judge(documents: DataFrame, margin: float = MARGIN, chance: float = CHANCE, key: str = "doc_id") -> DataFrame:
+def judge(documents: DataFrame, width: float = WIDTH, key: str = "doc_id") -> DataFrame:
     """Statistics, perplexity and verdict of every document.
 
     ``base_failed``: under ten words, or over a fifth of the words lie in repeated five-word
     windows.  ``kept``: the document passes that rule and its perplexity lies in the band
     ``lower``..``upper`` of its language and length.
     """
-    counts = materialize(gram_counts(documents), "gram-counts")
-    scores = materialize(text_scores(documents, stored_model(counts), key=key), "text-scores")
-    usual = materialize(scores.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 1000).alias("usual")),
-                        "usual-surprise")
-    room = margin + chance * F.col("spread") / F.sqrt("n_scored")
+    texts = materialize(described(documents, key), "described-texts")
+    texts = texts.drop("sketch").withColumn("copy", F.lit(False))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    odd = F.abs(F.col("surprise") - F.col("usual")) > room
+    scores = materialize(text_scores(texts, key).withColumn("base_failed", failed), "text-scores")
+    typical = scores.where(~F.col("copy") & ~F.col("base_failed"))
+    usual = materialize(typical.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 1000).alias("usual"),
+                                                    F.percentile_approx("n_words", 0.5, 1000).alias("length"),
+                                                    F.count("*").alias("texts")).where(F.col("texts") >= TEXTS), "usual-surprise")
     # One row a language: documents of a common language need not meet in one task.
-    return (scores.join(bounded_broadcast(usual), "lang")
-            .select(key, *_STATISTICS, failed.alias("base_failed"),
-                    (~failed & ~F.coalesce(odd, F.lit(False))).alias("kept"),
+    usual = bounded_broadcast(usual)
+    off = F.abs(F.col("surprise") - F.col("usual"))
+    deviation = lambda x: 1.4826 * F.percentile_approx(x, 0.5, 1000)  # of a normal distribution, from its median
+    # Chance hardly moves the longer half of the texts: what differs there are the texts themselves.
+    longer = F.when(F.col("n_words") >= F.col("length"), off)
+    spread = materialize(typical.join(usual, "lang").groupBy("lang").agg(
+        deviation(longer).alias("spread"), deviation(off * F.sqrt("n_words")).alias("chance")), "spread")
+    room = width * F.greatest("spread", F.greatest(F.col("chance"), F.lit(CHANCE)) / F.sqrt(F.greatest("n_words", F.lit(1))))
+    return (scores.join(usual, "lang", "left").join(bounded_broadcast(spread), "lang", "left")
+            .select(key, *_STATISTICS, "base_failed",
+                    (~F.col("base_failed") & ~F.coalesce(off > room, F.lit(False))).alias("kept"),
                     F.exp("surprise").alias("perplexity"), F.exp(F.col("usual") - room).alias("lower"),
                     F.exp(F.col("usual") + room).alias("upper")))
 
