@@ -6,7 +6,8 @@ scored in chunks: each chunk's different n-grams are joined to the model, and th
 meet the chunk's texts again.
 
 An n-gram counts once for each text that holds it, less one for the text that is judged, so no
-text makes itself likely.
+text makes itself likely.  Of texts that are equal or nearly so, one counts: in the model, in
+the usual surprise of the language and in its spread.
 
 A document is judged by its mean surprise per word against the median of its language.  It may
 differ by ``WIDTH`` times the spread in that language, or what chance allows a text of its
@@ -127,6 +128,17 @@ def described(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     return found.withColumn("row", F.monotonically_increasing_id())
 
 
+def copies(texts: DataFrame) -> DataFrame:
+    """``row`` of each text that largely repeats another one, which stands for both."""
+    values = texts.where("n_words > 0").select(
+        "row", F.struct(F.xxhash64("text").alias("text"), "row").alias("name"), F.posexplode("sketch").alias("at", "value"))
+    shared = (values.groupBy("at", "value").agg(F.min("name").alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("at", "value", F.col("first.row").alias("first")))
+    return (values.select("row", "at", "value").join(bounded_broadcast(shared), ["at", "value"])
+            .where(F.col("first") != F.col("row")).groupBy("row", "first").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= AGREE).select("row", F.lit(True).alias("copy")).distinct())
+
+
 # --- language model --------------------------------------------------------------------
 
 def _pairs(words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -294,7 +306,9 @@ def judge(documents: DataFrame, width: float = WIDTH, key: str = "doc_id") -> Da
     ``lower``..``upper`` of its language and length.
     """
     texts = materialize(described(documents, key), "described-texts")
-    texts = texts.drop("sketch").withColumn("copy", F.lit(False))
+    repeated = materialize(copies(texts), "copies")
+    texts = (texts.drop("sketch").join(bounded_broadcast(repeated), "row", "left")
+             .withColumn("copy", F.coalesce("copy", F.lit(False))))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     scores = materialize(text_scores(texts, key).withColumn("base_failed", failed), "text-scores")
     typical = scores.where(~F.col("copy") & ~F.col("base_failed"))
