@@ -7,6 +7,9 @@ Only groups that matter for the balance are packed one by one, at most ``GRAIN``
 shard.  The others are first gathered by hash into as many bundles.  So the driver packs a
 number of items set by the number of shards, whatever the size of the table.
 
+A group larger than an equal share has a shard to itself, and the others are balanced over the
+shards that remain.
+
 Null texts count as empty, and a row's size is its text's bytes plus one.  An empty table gives
 no rows.
 """
@@ -38,7 +41,16 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[int]:
 
 
 def pack(sizes: Sequence[int], bins: int) -> list[int]:
-    """``best_fit`` at about the least capacity that needs no more than ``bins`` bins."""
+    """``best_fit`` at about the least capacity that needs no more than ``bins`` bins.
+
+    Items above an equal share of what is left come first, each in a bin of its own.
+    """
+    alone, left = 0, sum(sizes)
+    while alone < len(sizes) and sizes[alone] * (bins - alone) > left:
+        left -= sizes[alone]
+        alone += 1
+    if alone:
+        return [*range(alone), *(alone + b for b in pack(sizes[alone:], bins - alone))]
     low = max([-(-sum(sizes) // bins), *sizes[:1]], default=1)
     high = low + max(sizes, default=1)
     while low < high:

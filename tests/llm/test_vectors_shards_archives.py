@@ -55,6 +55,11 @@ def test_packing():
     bins = np.bincount(pack(sizes, 7), sizes)
     assert len(bins) == 7 and bins.max() - bins.min() <= 3
     assert pack([], 4) == []
+    for large in ([33_000], [90_000, 20_000]):  # groups above an equal share
+        bins = np.bincount(pack(large + [100] * 670, 8), large + [100] * 670, 8)
+        rest = np.sort(bins)[:8 - len(large)]
+        assert sorted(bins)[8 - len(large):] == sorted(large) and rest.max() - rest.min() <= 700
+    assert pack([5], 1) == [0] and pack([5, 3], 8) == [0, 1]
 
 
 def test_shards_keep_copies_together(spark):
