@@ -8,8 +8,9 @@ there is to know:
     log(p(entity, term) / (p(entity) p(term))) / -log p(entity)
 
 It is 1 for a term found only with that entity.  Terms above ``GENERALISE`` are replaced by
-their kind, those above ``REMOVE`` are taken out.  Evidence are different contexts: text that was
-copied counts once, and under ``CONTEXTS`` of them a term is left alone.
+their kind, those above ``REMOVE`` are taken out.  All probabilities are shares of the different
+texts: a copied text counts once, a passage repeated in different texts counts in each.  A term
+seen with the entity in under ``TEXTS`` of them is left alone.
 
 Null texts hold nothing.  Rows equal in key and text get the same result each.  Everything here
 is made of DataFrame functions.
@@ -33,7 +34,7 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = r"\p{L}[\p{L}\p{N}'-]{3,}"
 
 NEAR = 60  # characters on each side of an entity
-CONTEXTS = 3
+TEXTS = 3
 GENERALISE = 0.5
 REMOVE = 0.9
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -81,31 +82,30 @@ def entities(text: Column) -> Column:
 
 
 def _neighbours(found: DataFrame) -> DataFrame:
-    """``row``, ``entity``, ``context`` and each ``term`` near the entity, with its place."""
-    near = found.select("row", F.explode("near").alias("x")).select(
-        "row", F.when(F.col("x.kind") == "email", F.lower("x.value")).otherwise(_digits(F.col("x.value"))).alias("entity"),
-        F.xxhash64("x.before", "x.after").alias("context"), "x")
+    """``row``, ``entity``, ``copy`` (equal for equal texts) and each ``term`` near the entity, with its place."""
+    near = found.select("row", "copy", F.explode("near").alias("x")).select(
+        "row", "copy", F.when(F.col("x.kind") == "email", F.lower("x.value")).otherwise(_digits(F.col("x.value"))).alias("entity"), "x")
 
     def terms(side: str, at: Column) -> Column:
         return F.transform(matches(F.col(side), TERM, "term", len(KINDS)), lambda t: F.struct(
             (t.start + at).alias("start"), (t.end + at).alias("end"), t.value.alias("value")))
 
     sides = F.concat(terms("x.before", F.col("x.before_at")), terms("x.after", F.col("x.end")))
-    return near.select("row", "entity", "context", F.explode(sides).alias("t")).select(
-        "row", "entity", "context", "t.start", "t.end", "t.value", F.lower("t.value").alias("term"))
+    return near.select("row", "entity", "copy", F.explode(sides).alias("t")).select(
+        "row", "entity", "copy", "t.start", "t.end", "t.value", F.lower("t.value").alias("term"))
 
 
-def revealing_terms(documents: DataFrame, neighbours: DataFrame, contexts: int = CONTEXTS) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the terms seen near an entity in enough contexts."""
-    together = (neighbours.select("entity", "term", "context").distinct().groupBy("entity", "term")
-                .agg(F.count("*").alias("both")).where(F.col("both") >= contexts))
+def revealing_terms(documents: DataFrame, neighbours: DataFrame, texts: int = TEXTS) -> DataFrame:
+    """``entity``, ``term`` and ``disclosure`` of the terms seen near an entity in enough different texts."""
+    together = (neighbours.select("entity", "term", "copy").distinct().groupBy("entity", "term")
+                .agg(F.count("*").alias("both")).where(F.col("both") >= texts))
     together = materialize(together, "revealing-pairs")
-    seen = neighbours.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
+    seen = neighbours.select("entity", "copy").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    words = documents.select("copy", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
                              .alias("term"))
     terms = (words.join(together.select("term").distinct(), "term", "left_semi")
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = documents.agg(F.count("*").alias("total"))
+             .distinct().groupBy("term").agg(F.count("*").alias("n_term")))
+    total = documents.select("copy").distinct().agg(F.count("*").alias("total"))
     known = F.log(F.col("total") / F.col("n_entity"))
     share = F.log(F.col("total") * F.col("both") / (F.col("n_entity") * F.greatest("n_term", "both"))) / known
     return (together.join(seen, "entity").join(terms, "term").crossJoin(total)
@@ -115,20 +115,20 @@ def revealing_terms(documents: DataFrame, neighbours: DataFrame, contexts: int =
 def private_spans(documents: DataFrame, key: str = "doc_id", generalise: float = GENERALISE) -> DataFrame:
     """``key``, ``row`` (names a row by key and text), ``base`` (patterns) and ``terms`` (revealing words)."""
     text = F.coalesce("text", F.lit(""))
-    rows = documents.select(key, text.alias("text"), F.xxhash64(key, "text").alias("row"))
+    rows = documents.select(key, text.alias("text"), F.xxhash64(key, "text").alias("row"), F.xxhash64(text).alias("copy"))
     before_at = lambda x: F.greatest(x.start - NEAR, F.lit(0))
     near = F.transform("base", lambda x: F.struct(
         x.kind.alias("kind"), x.value.alias("value"), x.end.alias("end"), before_at(x).alias("before_at"),
         F.substring("text", before_at(x) + 1, x.start - before_at(x)).alias("before"),
         F.substring("text", x.end + 1, F.lit(NEAR)).alias("after")))
-    found = materialize(rows.withColumn("base", entities(F.col("text"))).select(key, "row", "base", near.alias("near")),
+    found = materialize(rows.withColumn("base", entities(F.col("text"))).select(key, "row", "copy", "base", near.alias("near")),
                         "private-spans")
     neighbours = _neighbours(found.where(F.size("near") > 0))
     strong = revealing_terms(rows, neighbours).where(F.col("disclosure") >= generalise)
     terms = (neighbours.join(strong, ["entity", "term"]).groupBy("row", "start", "end", "value")
              .agg(F.max("disclosure").alias("disclosure"))
              .groupBy("row").agg(F.collect_list(F.struct("start", "end", "value", "disclosure")).alias("terms")))
-    return found.drop("near").join(terms, "row", "left")
+    return found.drop("near", "copy").join(terms, "row", "left")
 
 
 def _names(spans: Column) -> Column:
