@@ -67,7 +67,7 @@ def write_packages(pages: DataFrame, folder: str, key: str = "page_id") -> DataF
     same = (rows.where(F.col("size") >= SHARED_BYTES).groupBy("digest")
             .agg(F.max(key).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     repeats = (rows.where(F.col("size") >= SHARED_BYTES).select(key, "digest").join(same, "digest")
-               .where(F.col(key) != F.col("first")).select(key, F.col("first").alias("refers_to")).distinct())
+               .where(F.col(key) != F.col("first")).select(key, "digest", F.col("first").alias("refers_to")).distinct())
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,7 @@ def write_packages(pages: DataFrame, folder: str, key: str = "page_id") -> DataF
 
     files, root = filesystem(folder)
     files.create_dir(root)
-    full = rows.join(repeats, key, "left").select(key, "url", "html", "digest", "size", "refers_to")
+    full = rows.join(repeats, [key, "digest"], "left").select(key, "url", "html", "digest", "size", "refers_to")
     written = materialize(full.mapInArrow(write, "package string"), "packages")
     return written.select(F.concat(F.lit(folder + "/"), "package").alias("package"))
 

@@ -95,6 +95,14 @@ def test_archives_round_trip(spark):
         assert r.payload is None if revisit else bytes(r.payload) == payload
 
 
+def test_archives_keep_all_versions_of_a_page(spark):
+    shared, own = "<p>shared</p>" * 200, "<p>own</p>" * 200
+    pages = spark.createDataFrame([(1, "u", shared), (1, "u", own), (2, "u", shared)], "page_id long, url string, html string")
+    records = read_packages(write_packages(pages, work_path(spark, "archives"))).collect()
+    assert sorted((r.page, r.record_type, bytes(r.payload or b"")) for r in records) == [
+        ("1", "response", own.encode()), ("1", "revisit", b""), ("2", "response", shared.encode())]
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_members_of_zip_files(wide):
     out = io.BytesIO()
