@@ -1,13 +1,13 @@
 """Removal of long passages that occur more than once in a corpus.
 
-Texts are parsed against the corpus itself, in the manner of relative Lempel-Ziv.  The
-reference is the neighbourhood of every anchor, a short word sequence picked by content, so
-that equal passages have equal anchors; any window of ``length`` words holds at least one.
+Texts are cut into blocks, each the neighbourhood of an anchor: a short word sequence picked by
+content, so that equal passages have equal anchors.  Any window of ``length`` words holds at
+least one.  Blocks and windows are compared by their hashes.
 
 * An index on anchors says which blocks meet a partner at all.
-* A block that occurs elsewhere as a whole is a duplicate span; neighbouring ones grow
-  greedily into one long factor.
-* Where a factor ends, blocks differ in part.  There each window is looked up by itself, and
+* A block that occurs elsewhere as a whole is a duplicate span; neighbouring ones join
+  into one long passage.
+* Where a passage ends, blocks differ in part.  There each window is looked up by itself, and
   one text stands for all that share a block.
 
 So a passage of thousands of copies costs one row a block and copy, and windows are compared
