@@ -75,12 +75,12 @@ def _regroup(edges: DataFrame, nodes: DataFrame, total: int, sweep: int) -> Data
     return best.select("node", "weight", F.when(moves, F.col("best.group")).otherwise(F.col("current")).alias("group"))
 
 
-def coauthor_communities(pubs: DataFrame, sweeps: int = 8) -> DataFrame:
+def coauthor_communities(pubs: DataFrame, sweeps: int = 8, gain: float = 1e-5) -> DataFrame:
     """``(author, community, community_size)``: groups of authors who write mostly with each other.
 
     Louvain's method: authors move between groups while that raises modularity, for ``sweeps``
-    rounds; then each group becomes one node, and the same is done again until less than a
-    hundredth of the groups merge.  A community is named after its smallest author name.  Authors without co-authors
+    rounds; then each group becomes one node, and the same is done again until that raises
+    modularity by no more than ``gain``.  A community is named after its smallest author name.  Authors without co-authors
     have no row.
     """
     pairs = coauthor_pair_counts(pubs)
@@ -90,6 +90,7 @@ def coauthor_communities(pubs: DataFrame, sweeps: int = 8) -> DataFrame:
     nodes = materialize(edges.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("weight")), "communities-nodes")
     members = nodes.select(F.col("node").alias("author"), F.col("node").alias("group"))
     n_nodes, total = nodes.agg(F.count("*"), F.sum("weight")).first()
+    modularity = -1.0
     while n_nodes:
         nodes = nodes.withColumn("group", F.col("node"))
         for sweep in range(sweeps):
@@ -99,14 +100,16 @@ def coauthor_communities(pubs: DataFrame, sweeps: int = 8) -> DataFrame:
                               .select("author", F.col("next").alias("group")), "communities-members")
         merged = materialize(nodes.groupBy(F.col("group").alias("node")).agg(F.sum("weight").alias("weight")),
                              "communities-nodes")
-        n_groups = merged.count()
-        if n_groups > 0.99 * n_nodes:
-            break
         edges = materialize(
             edges.join(groups.toDF("u", "to_u"), "u").join(groups.toDF("v", "to_v"), "v")
             .where(F.col("to_u") != F.col("to_v"))
             .groupBy(F.col("to_u").alias("u"), F.col("to_v").alias("v")).agg(F.sum("w").alias("w")),
             "communities-edges")
+        between = edges.agg(F.sum("w")).first()[0] or 0
+        n_groups, squares = merged.agg(F.count("*"), F.sum((F.col("weight") / total) ** 2)).first()
+        before, modularity = modularity, 1 - between / total - squares
+        if n_groups == n_nodes or modularity - before <= gain:
+            break
         nodes, n_nodes = merged, n_groups
     named = members.groupBy("group").agg(F.min("author").alias("community"), F.count("*").alias("community_size"))
     return members.join(named, "group").select("author", "community", "community_size")

@@ -60,6 +60,16 @@ def test_communities_are_the_dense_groups(spark):
     assert got == {name: (names[0], 6) for names in groups for name in names}
 
 
+def test_communities_merge_until_modularity_stays(spark):
+    """A chain among many separate pairs: few groups merge in a level, and more in the next."""
+    lists = [[f"p{i}", f"q{i}"] for i in range(1500)] + [[f"c{i:02}", f"c{i + 1:02}"] for i in range(31)]
+    pubs = spark.createDataFrame([("k", "t", names) for names in lists], SCHEMA)
+    got, full = ({r.author: r.community for r in coauthor_communities(pubs, sweeps=4, gain=gain).collect()}
+                 for gain in (1e-5, 0.0))
+    assert got == full
+    assert len({c for a, c in got.items() if a[0] == "c"}) <= 3
+
+
 def test_graph_jobs_without_coauthors(spark):
     pubs = spark.createDataFrame([("k", "t", ["solo"]), ("k", "t", None)], SCHEMA)
     assert author_pagerank(pubs).collect() == []
