@@ -20,6 +20,7 @@ and other columns are fine.  Everything here is made of DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +37,8 @@ MAX_SHINGLES = 2_000_000
 def plain_words(text: Column) -> Column:
     """The words of a text as an array; null has none."""
     text = F.coalesce(text, F.lit(""))
-    # ``lower`` is much faster and does the same where all letters are ASCII.
-    lowered = F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+    # ``lower`` is much faster and does the same where no other letter has a lower case.
+    lowered = F.when(text.rlike(r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]"), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
     return F.array_remove(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
@@ -55,15 +56,12 @@ def benchmark_windows(items: DataFrame, length: int = LENGTH, item: str = "item_
     return words.select("item", F.explode(_runs(F.col("words"), length)).alias("window")).distinct()
 
 
-def _shingles(words: Column, sizes: list[int]) -> Column:
-    """Hashes of the runs of each size that begin at each word."""
-    def some(size: int) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - size)
-        hashes = F.transform(starts, lambda i: F.struct(
-            i.alias("at"), F.xxhash64(*(F.get(words, i + j) for j in range(size))).alias("shingle")))
-        return F.when(F.size(words) >= size, hashes).otherwise(F.array().cast("array<struct<at:int,shingle:bigint>>"))
-
-    return F.concat(*map(some, sizes))
+def _shingles(rows: DataFrame, words: str, size: int, *keep: str) -> DataFrame:
+    """``keep``, ``at`` and ``shingle`` (a hash) for each run of ``size`` words."""
+    shifted = [F.slice(words, i + 1, 1 << 30).alias(f"w{i}") for i in range(size)]
+    return (rows.select(*keep, F.posexplode(F.arrays_zip(*shifted)).alias("at", "run"))
+            .where(F.col(f"run.w{size - 1}").isNotNull())
+            .select(*keep, "at", F.xxhash64(*(f"run.w{i}" for i in range(size))).alias("shingle")))
 
 
 def _covered(spans: Column) -> Column:
@@ -83,16 +81,13 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, length: int = LENGTH
         key, "words", F.size("words").alias("n_words"), F.monotonically_increasing_id().alias("row")), "document-words")
     windows = materialize(benchmark_windows(items, length, item), "benchmark-windows")
 
-    short = F.least(F.size("window"), F.lit(SHINGLE))
-    parts = windows.select("window").distinct().select("window", short.alias("size"))
-    sizes = sorted(r[0] for r in parts.select("size").distinct().collect()) or [SHINGLE]  # at most five
-    parts = materialize(parts.select("window", F.inline(F.concat(*(
-        F.when(F.col("size") == n, _shingles(F.col("window"), [n])).otherwise(_shingles(F.array().cast("array<string>"), [n]))
-        for n in sizes)))), "window-shingles")
-
+    different = windows.select("window", F.least(F.size("window"), F.lit(SHINGLE)).alias("size")).distinct()
+    sizes = sorted(r[0] for r in different.select("size").distinct().collect()) or [SHINGLE]  # at most five
+    parts = materialize(reduce(DataFrame.union, (_shingles(different.where(F.col("size") == n), "window", n, "window")
+                                                 for n in sizes)), "window-shingles")
     wanted = bounded_broadcast(parts.select("shingle").distinct(), MAX_SHINGLES)
-    found = texts.select("row", "n_words", F.inline(_shingles(F.col("words"), sizes)))
-    found = materialize(found.join(wanted, "shingle"), "shingles-found")
+    found = reduce(DataFrame.union, (_shingles(texts, "words", n, "row", "n_words").join(wanted, "shingle") for n in sizes))
+    found = materialize(found, "shingles-found")
     counts = found.groupBy("shingle").agg(F.count("*").alias("n"))
     rarest = (parts.join(counts, "shingle", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "shingle")).alias("first"))
