@@ -99,7 +99,10 @@ def benchmark_leaks(documents: DataFrame, items: DataFrame, length: int = LENGTH
 
     same = F.filter("candidates", lambda c: F.forall(
         F.sequence(F.lit(0), F.size(c.window) - 1), lambda i: F.get("words", c.start + i) == F.get(c.window, i)))
-    held = materialize(texts.join(materialize(candidates, "leak-candidates"), "row").select("row", same.alias("held"))
+    candidates = materialize(candidates, "leak-candidates")
+    # Few texts have candidates; only theirs are shuffled.
+    near = texts.join(bounded_broadcast(candidates.select("row"), MAX_SHINGLES), "row", "left_semi")
+    held = materialize(near.join(candidates, "row").select("row", same.alias("held"))
                        .where(F.size("held") > 0), "benchmark-leaks")
     listed = (held.select("row", F.explode(F.array_distinct("held.window")).alias("window")).join(windows, "window")
               .groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items")))
