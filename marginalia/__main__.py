@@ -13,7 +13,7 @@ import argparse
 import inspect
 
 from marginalia.plans import bibliography, cells, graph, ingest, logs, lookups, requests, streams
-from marginalia.session import get_session
+from marginalia.session import clear_intermediates, get_session
 from marginalia.sources import versioned
 
 MODULES = (bibliography, lookups, requests, ingest, logs, cells, graph, streams)
@@ -47,6 +47,7 @@ def main(argv=None) -> None:
         print(versioned.publish(result, args.out))
     else:
         result.show(args.show, truncate=False)
+    clear_intermediates(spark)
 
 
 if __name__ == "__main__":

@@ -27,6 +27,9 @@ DEFAULT_SQL_CONF = {
 }
 
 
+_written: list[str] = []  # folders of intermediate tables
+
+
 def get_session(app_name: str = "marginalia", master: str | None = None,
                 shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with UTC time, adaptive execution and no web UI."""
@@ -75,5 +78,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     so losing an executor loses nothing) and computes ``df`` exactly once.
     """
     path = work_path(df.sparkSession, name)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def clear_intermediates(spark: SparkSession) -> None:
+    """Remove all that :func:`materialize` wrote in this process.
+
+    Results may still read those tables when they are shown or written, so call this once
+    the last result is saved.
+    """
+    while _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

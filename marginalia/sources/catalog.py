@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginalia.sources.versioned import recover
+
 PUBLICATION_COLUMNS = ("pub_id", "title", "author", "year", "url")
 
 
@@ -15,13 +17,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(recover(spark, table_path(tables_dir, name)))
     return df.select(*columns) if columns else df
 
 
 def parquet_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The stored publication table (or any Parquet table), whole or projected; rows unchanged."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(recover(spark, path))
     return df.select(*(columns or df.columns))
 
 

@@ -11,6 +11,7 @@ left in place for retention tooling to manage.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -41,6 +42,23 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
     return total.getLength(), total.getFileCount(), fs.getFileStatus(p).getModificationTime(), written
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Length and modification time of each data file of the plain table at ``path``."""
+    fs, p = _fs(spark, path)
+    found, out = fs.listFiles(p, True), {}
+    while found.hasNext():
+        status = found.next()
+        name = status.getPath().toString()
+        if not re.search(r"/[_.][^/]*$", name) and not re.search(r"/_temporary/", name):
+            out[name] = status.getLen(), status.getModificationTime()
+    return out
+
+
 def new_version_name() -> str:
     return f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
@@ -144,9 +162,11 @@ def replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -
     """Write ``df`` as the plain table at ``path``, in place of what was there.
 
     The table is written beside ``path`` and moved there once complete.  The previous copy is
-    moved to ``<path>.old-<time>-<id>``, for retention tooling to manage.
+    moved to ``<path>.old-<time>-<id>``, for retention tooling to manage.  If the job dies between
+    the two moves, :func:`recover` finishes them.
     """
     path, name = path.rstrip("/"), new_version_name()[2:]
+    recover(df.sparkSession, path)
     _writer(df, fmt, partition_by, "errorifexists").save(f"{path}.new-{name}")
     fs, target = _fs(df.sparkSession, path)
     moves = [(f"{path}.new-{name}", path)]
@@ -158,6 +178,26 @@ def replace(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -
     return path
 
 
+def recover(spark: SparkSession, path: str) -> str:
+    """Finish a replacement of the table at ``path`` that was cut short, and return ``path``.
+
+    Only where nothing is at ``path``: the newest complete copy beside it is moved there, written
+    but not yet in place, or else the one that was moved away.
+    """
+    path = path.rstrip("/")
+    fs, target = _fs(spark, path)
+    if fs.exists(target) or not target.getParent() or not fs.exists(target.getParent()):
+        return path
+    start = target.getName()
+    beside = {s.getPath().getName(): s.getPath() for s in fs.listStatus(target.getParent())
+              if s.getPath().getName().startswith((f"{start}.new-", f"{start}.old-"))}
+    for kind in (f"{start}.new-", f"{start}.old-"):
+        complete = [name for name in sorted(beside) if name.startswith(kind) and _complete(fs, beside[name])]
+        if complete and fs.rename(beside[complete[-1]], target):
+            break
+    return path
+
+
 def publish_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
                   partition_by=None) -> str:
     """Write one micro-batch's version.  A replayed batch whose output is already
@@ -175,7 +215,7 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet", schema=No
                  prefix: str = "") -> DataFrame:
     """The newest complete version of the table at ``root`` (or ``root`` itself if it is a
     plain, unversioned table)."""
-    path = current_path(spark, root, prefix) or root
+    path = current_path(spark, root, prefix) or recover(spark, root)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
