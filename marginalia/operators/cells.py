@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginalia.functions.cells import CELL_KEY, decoded_int, is_bad_integer
+from marginalia.operators.ordered import previous_row
 
 CELL_COLUMNS = (*CELL_KEY, "value", "write_ts")
 
@@ -72,3 +73,21 @@ def family_summary(current: DataFrame, updates: DataFrame) -> DataFrame:
         F.sum("_n_writes").cast("long").alias("n_writes"),
         F.count_if(bad).alias("n_bad"),
         F.max("_w.write_ts").alias("max_write_ts"))
+
+
+DAY_MS = 86_400_000
+
+
+def cell_history(*tables: DataFrame) -> DataFrame:
+    """``(family, row_key, col_name, value, valid_from, valid_to)``: every value a cell has held and when.
+
+    Of writes at one time the greatest value counts.  Successive equal values make one span; the
+    last span is open, with a null ``valid_to``.  A cell's writes are compared day by day, so one that
+    is written all the time is no single task.
+    """
+    writes = all_writes(*tables).groupBy(*CELL_KEY, "write_ts").agg(F.max("value").alias("value"))
+    paired = previous_row(writes, CELL_KEY, "write_ts", ["value"], block_size=DAY_MS)
+    same = F.col("prev_write_ts").isNotNull() & F.col("value").eqNullSafe(F.col("prev_value"))
+    starts = paired.where(~same).select(*CELL_KEY, "value", "write_ts", (-F.col("write_ts")).alias("back"))
+    spans = previous_row(starts, CELL_KEY, "back", ["write_ts"], prefix="next_", block_size=DAY_MS)
+    return spans.select(*CELL_KEY, "value", F.col("write_ts").alias("valid_from"), F.col("next_write_ts").alias("valid_to"))

@@ -151,3 +151,49 @@ def top_coauthor_pairs_by_venue_year(pubs: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("venue", "year").orderBy(F.col("n_papers").desc(), F.col("author_a"), F.col("author_b"))
     return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("venue", "year", "rank", "author_a", "author_b", "n_papers"))
+
+
+def author_clustering(pubs: DataFrame) -> DataFrame:
+    """``(author, n_coauthors, n_triangles, clustering)`` for every name: how many pairs of its
+    co-authors write with each other too.
+
+    Every pair of names is directed from the one with fewer co-authors to the other.  A triangle is
+    then found once, at its name with the fewest, and no name points to more than the square root
+    of twice the number of pairs, however many co-authors it has.
+    """
+    names = pubs.select(F.explode(distinct_names()).alias("author")).distinct().withColumn("id", F.xxhash64("author"))
+    pairs = materialize(coauthor_pairs(pubs).distinct().select(F.xxhash64("author_a").alias("a"), F.xxhash64("author_b").alias("b")),
+                        "coauthor-pairs")
+    degrees = (pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree")))
+    degrees = materialize(degrees, "coauthor-degrees")
+    ends = [degrees.select(F.col("id").alias(c), F.struct("degree", "id").alias(f"rank_{c}")) for c in ("a", "b")]
+    up = F.col("rank_a") < F.col("rank_b")
+    directed = materialize(pairs.join(ends[0], "a").join(ends[1], "b").select(
+        F.when(up, F.col("a")).otherwise(F.col("b")).alias("low"), F.when(up, F.col("b")).otherwise(F.col("a")).alias("high"),
+        F.greatest("rank_a", "rank_b").alias("rank")), "directed-pairs")
+    first, second = (directed.select("low", F.col("high").alias(c), F.col("rank").alias(f"rank_{c}")) for c in ("x", "y"))
+    open_pairs = first.join(second, "low").where(F.col("rank_x") < F.col("rank_y")).select("low", "x", "y")
+    closed = open_pairs.join(directed.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    triangles = closed.select(F.explode(F.array("low", "x", "y")).alias("id")).groupBy("id").agg(F.count("*").alias("n_triangles"))
+    n, t = F.coalesce("degree", F.lit(0)), F.coalesce("n_triangles", F.lit(0))
+    return names.join(degrees, "id", "left").join(triangles, "id", "left").select(
+        "author", n.alias("n_coauthors"), t.alias("n_triangles"), F.when(n >= 2, 2 * t / (n * (n - 1))).alias("clustering"))
+
+
+def author_namesakes(pubs: DataFrame) -> DataFrame:
+    """``(author, pub_id, person)``: the publications under each name, split among those who share it.
+
+    Two publications under a name are by one person if they have another name in common, or if a
+    chain of publications under that name links them.  ``person`` is the person's least ``pub_id``.
+    """
+    entries = pubs.select("pub_id", F.explode(distinct_names()).alias("author")).distinct()
+    papers = entries.groupBy("pub_id").agg(F.collect_set("author").alias("names"))
+    mine = papers.select("pub_id", "names", F.explode("names").alias("author"))
+    node = F.xxhash64("author", "pub_id")
+    # A publication under a name is linked to that name's ties: one node for each other name.
+    ties = mine.select("author", node.alias("u"), F.explode("names").alias("other")).where(F.col("other") != F.col("author"))
+    people = connected_components(ties.select("u", F.xxhash64("author", "other", F.lit("tie")).alias("v")))
+    found = (mine.select("author", "pub_id", node.alias("node")).join(people, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
+    first = found.groupBy("component").agg(F.min("pub_id").alias("person"))
+    return found.join(first, "component").select("author", "pub_id", "person")

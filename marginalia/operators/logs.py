@@ -12,11 +12,12 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginalia.functions.uptime import clock_seconds, is_sample, load_value, parse_sample_columns, uptime_minutes
 from marginalia.operators.ordered import DEFAULT_BLOCK, exclusive_running_sum, previous_row
+from marginalia.session import materialize
 
 LOAD_METRICS = ("load1", "load5", "load15")
 NOMINAL_GAP_S = 10
@@ -153,24 +154,54 @@ def log_restart_points(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> Dat
             .select("log_id", "line_no", "uptime_min", "prev_line_no", "prev_uptime_min"))
 
 
-def hourly_load(samples: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """``(host, hour, n_samples, avg_load5, max_load5)`` on real dates.
+LOG_NAME = r"(?s)^(.+)-([0-9]{8})(?:-[0-9]+)?\z"
+
+
+def dated_samples(samples: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(log_id, line_no, at, load5)``, with ``at`` in seconds since 1970.
 
     A log is named ``<host>-<yyyymmdd>``, perhaps with ``-<n>`` behind; that is the date of its first
     sample, and each time its clock goes back a day has passed.  Logs named otherwise are left out.
     """
-    name = r"(?s)^(.+)-([0-9]{8})(?:-[0-9]+)?\z"
-    first_day = F.try_to_timestamp(F.nullif(F.regexp_extract("log_id", name, 2), F.lit("")), F.lit("yyyyMMdd"))
+    first_day = F.try_to_timestamp(F.nullif(F.regexp_extract("log_id", LOG_NAME, 2), F.lit("")), F.lit("yyyyMMdd"))
     dated = samples.select("log_id", "line_no", "clock_s", "load5", F.unix_seconds(first_day).alias("day_s"))
     paired = previous_row(dated.where(F.col("day_s").isNotNull()), ["log_id"], "line_no", ["clock_s"], block_size=block_size)
     turned = paired.withColumn("turned", F.coalesce((F.col("clock_s") < F.col("prev_clock_s")).cast("long"), F.lit(0)))
     days = exclusive_running_sum(turned, ["log_id"], "line_no", "turned", "days", block_size)
     at = F.col("day_s") + (F.col("days") + F.col("turned")) * SECONDS_PER_DAY + F.col("clock_s")
-    hour = F.timestamp_seconds(at - at % 3600)
-    return days.groupBy(F.regexp_extract("log_id", name, 1).alias("host"), hour.alias("hour")).agg(
+    return days.select("log_id", "line_no", at.alias("at"), "load5")
+
+
+def hourly_load(samples: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(host, hour, n_samples, avg_load5, max_load5)`` of :func:`dated_samples`."""
+    hour = F.timestamp_seconds(F.col("at") - F.col("at") % 3600)
+    return dated_samples(samples, block_size).groupBy(F.regexp_extract("log_id", LOG_NAME, 1).alias("host"), hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_samples"), _exact_mean("load5"), F.max("load5").alias("max_load5"))
 
 
+def load_beside_baseline(lines: DataFrame, baseline: str, span_s: int = 600) -> DataFrame:
+    """``(log_id, line_no, sampled_at, load5, base_at, base_load5)``: every sample of the other logs
+    beside the baseline's latest sample at or before it, null if there is none.
+
+    An as-of join without a join: all samples are sorted together within short spans of time, and
+    the baseline's last sample runs along.  Spans that begin without one take it from a table of
+    one row a span.
+    """
+    is_base = F.col("log_id") == baseline
+    span = F.floor(F.col("at") / span_s)
+    samples = materialize(dated_samples(load_samples(lines)).select("*", is_base.alias("is_base"), span.alias("span")),
+                          "dated-samples")
+    base = F.when(F.col("is_base"), F.struct("at", "line_no", "load5"))
+    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (samples.groupBy("span").agg(F.max(base).alias("newest"))
+               .select("span", F.last("newest", ignorenulls=True).over(before).alias("carried")))
+    so_far = Window.partitionBy("span").orderBy("at", F.desc("is_base"), "line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return (samples.withColumn("base", F.last(base, ignorenulls=True).over(so_far)).where(~F.col("is_base")).join(carried, "span")
+            .withColumn("base", F.coalesce("base", "carried"))
+            .select("log_id", "line_no", F.timestamp_seconds("at").alias("sampled_at"), "load5",
+                    F.timestamp_seconds("base.at").alias("base_at"), F.col("base.load5").alias("base_load5")))
+
+
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """MD5 of each log in lines sorted by log; a log may span batches, so one digest stays open."""
     open_log, digest = None, None

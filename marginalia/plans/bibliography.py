@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marginalia.functions.venues import DEFAULT_MIN_YEAR, DEFAULT_VENUES
-from marginalia.operators import bibliography as bib
+from marginalia.operators import bibliography as bib, trends
 from marginalia.session import work_path
 from marginalia.sources.catalog import PUBLICATION_COLUMNS, read_table, table_path
 from marginalia.sources import catalog
@@ -121,6 +121,12 @@ def author_name_variants(spark, tables_dir) -> DataFrame:
     return bib.author_name_variants(_pubs(spark, tables_dir, "author"))
 
 
+def keyword_bursts(spark, tables_dir) -> DataFrame:
+    """Runs of years in which a title word was in fashion at the database venues."""
+    return trends.keyword_bursts(read_table(spark, tables_dir, "publications", ["title", "year", "url"]),
+                                 read_table(spark, tables_dir, "stopwords"))
+
+
 # Reference SQL (DuckDB dialect, tables as views) used by the tests.  DuckDB lower-cases
 # 'İ' to a plain 'i', unlike Unicode (and Spark), so the SQL spells that mapping out.
 VENUE_FILTER_SQL = """(year >= 2000 AND (contains(url, 'db/journals/pvldb') OR contains(url, 'db/conf/sigmod')

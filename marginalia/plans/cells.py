@@ -41,6 +41,11 @@ def family_summary(spark, tables_dir) -> DataFrame:
     return cells.family_summary(_cells(spark, tables_dir), _updates(spark, tables_dir))
 
 
+def cell_history(spark, tables_dir) -> DataFrame:
+    """Every value a cell has held with the time span in which it was valid."""
+    return cells.cell_history(_cells(spark, tables_dir), _updates(spark, tables_dir))
+
+
 def cell_store_load(spark, tables_dir, store_root: str | None = None) -> DataFrame:
     """Publish the merged snapshot (partitioned by family) and read the current one back."""
     root = store_root or work_path(spark, "cell-store")
@@ -105,3 +110,11 @@ SELECT a.family, a.n_cells, b.n_writes, a.n_bad, a.max_write_ts FROM a JOIN b US
 
 SHARDED_WRITE_SQL = "SELECT family, row_key, col_name, value, write_ts FROM cells"
 DATASET_COPY_SQL = "SELECT log_id, line_no, line FROM uptime_lines"
+
+CELL_HISTORY_SQL = f"""
+WITH w AS (SELECT family, row_key, col_name, write_ts, max(value) AS value FROM {_WRITES} GROUP BY ALL),
+p AS (SELECT *, lag(write_ts) OVER k IS NULL OR value IS DISTINCT FROM lag(value) OVER k AS changed FROM w
+      WINDOW k AS (PARTITION BY family, row_key, col_name ORDER BY write_ts))
+SELECT family, row_key, col_name, value, write_ts AS valid_from,
+       lead(write_ts) OVER (PARTITION BY family, row_key, col_name ORDER BY write_ts) AS valid_to FROM p WHERE changed
+"""

@@ -72,6 +72,11 @@ def log_restart_points(spark, tables_dir) -> DataFrame:
     return logs.log_restart_points(_lines(spark, tables_dir))
 
 
+def load_beside_baseline(spark, tables_dir, baseline: str = DEFAULT_BASELINE) -> DataFrame:
+    """Each host's load samples beside the baseline host's load at the same moment."""
+    return logs.load_beside_baseline(_lines(spark, tables_dir), baseline)
+
+
 def log_stats_report(spark, tables_dir, out_root: str | None = None) -> DataFrame:
     """Per-log statistics, written as a new version of the statistics table and read back."""
     root = out_root or work_path(spark, "log-stats")
@@ -198,6 +203,18 @@ p AS (SELECT log_id, lag(line_no) OVER w AS prev_line_no, line_no,
 SELECT * FROM p WHERE prev_line_no IS NOT NULL AND delta_s <> 10
 """
 
+LOAD_BESIDE_BASELINE_SQL = f"""
+WITH named AS (SELECT *, try_strptime(regexp_extract(log_id, '^(.+)-([0-9]{{8}})(-[0-9]+)?$', 2), '%Y%m%d') AS day
+               FROM ({SAMPLES_SQL})),
+turned AS (SELECT *, coalesce(clock_s < lag(clock_s) OVER (PARTITION BY log_id ORDER BY line_no), false) AS t
+           FROM named WHERE day IS NOT NULL),
+dated AS (SELECT log_id, line_no, load5, day + to_seconds(clock_s)
+                 + to_days(CAST(sum(CAST(t AS INT)) OVER (PARTITION BY log_id ORDER BY line_no) AS INT)) AS moment FROM turned),
+base AS (SELECT moment, arg_max(load5, line_no) AS load5 FROM dated WHERE log_id = '{DEFAULT_BASELINE}' GROUP BY moment)
+SELECT d.log_id, d.line_no, d.moment::TIMESTAMPTZ AS sampled_at, d.load5, b.moment::TIMESTAMPTZ AS base_at, b.load5 AS base_load5
+FROM dated d ASOF LEFT JOIN base b ON d.moment >= b.moment WHERE d.log_id <> '{DEFAULT_BASELINE}'
+"""
+
 FILE_MTIME_SCAN_SQL = """
 SELECT log_id, arg_max(host, mtime) AS host, date_trunc('minute', max(mtime)) AS mtime FROM log_files GROUP BY log_id
 """

@@ -9,6 +9,7 @@ from marginalia.session import work_path
 from marginalia.sources import versioned
 from marginalia.sources.catalog import stream_table, table_path
 from marginalia.streaming.cells import read_cell_store, streaming_cell_upsert as start_cell_upsert
+from marginalia.streaming.log_gaps import read_log_gaps, streaming_log_gaps as start_log_gaps
 from marginalia.streaming.logs import read_log_stats, streaming_log_stats as start_log_stats
 from marginalia.streaming.rankings import streaming_top_authors as start_top_authors
 
@@ -49,3 +50,12 @@ def streaming_cell_upsert(spark: SparkSession, tables_dir: str, out_root: str |
                           trigger=AVAILABLE_NOW)
     q.awaitTermination()
     return read_cell_store(spark, f"{root}/store", table_path(tables_dir, "cells"))
+
+
+def streaming_log_gaps(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream ``uptime_lines`` through the watch for late samples and restarts; return its reports."""
+    root = out_root or work_path(spark, "streaming-log-gaps")
+    q = start_log_gaps(stream_table(spark, tables_dir, "uptime_lines", LINE_SCHEMA),
+                       f"{root}/gaps", f"{root}/_checkpoint", trigger=AVAILABLE_NOW)
+    q.awaitTermination()
+    return read_log_gaps(spark, f"{root}/gaps")
