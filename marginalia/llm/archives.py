@@ -183,9 +183,13 @@ def read_packages(packages: DataFrame, payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in records], kind) for c, kind in columns.items()],
                                                  names=list(columns))
 
-    places = packages.select("package").repartition("package").mapInArrow(find, "package string, offset long, length long")
+    # Both steps ask for a number of tasks: the rows are tiny, whatever they point to, and would
+    # else be merged into one.
+    places = materialize(packages.select("package").repartition(max(packages.count(), 1), "package")
+                         .mapInArrow(find, "package string, offset long, length long"), "record-places")
     unit = F.floor(F.col("offset") / _RANGE)
-    return (places.repartition("package", unit).sortWithinPartitions("package", "offset").mapInArrow(
+    ranges = places.select("package", unit).distinct().count()
+    return (places.repartition(max(ranges, 1), "package", unit).sortWithinPartitions("package", "offset").mapInArrow(
         fetch, ", ".join(f"{c} {'long' if k == pa.int64() else 'binary' if k == pa.binary() else 'string'}"
                          for c, k in columns.items())))
 

@@ -48,7 +48,8 @@ def repetition_rates(documents: DataFrame, weights: DataFrame | None = None) ->
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None, seed: int = 0,
                 key: str = "doc_id", copy: str | None = None) -> DataFrame:
     """``documents`` repeated towards ``weights`` (``source``, ``weight``; equal shares if not given) and
-    shuffled.  ``copy`` names a column that numbers the copies of a document from 1."""
+    shuffled.  ``copy`` names a column that numbers the copies of a document from 1, in place of
+    one that has that name."""
     # Written out, so that its small size is known and the documents need no shuffle to meet it.
     rates = materialize(repetition_rates(documents, weights), "repetition-rates").select(
         F.col("source").alias("of"), "steps")
@@ -59,7 +60,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, seed: in
              .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("number")))
     place = F.xxhash64(F.lit(seed + 1), F.col(f"row.{key}"), "row.text", "number")
     mixed = drawn.withColumn("place", place).repartition("place").sortWithinPartitions("place")
-    return mixed.select("row.*", *([F.col("number").alias(copy)] if copy else []))
+    return mixed.select(*(f"row.`{c}`" for c in documents.columns if c != copy), *([F.col("number").alias(copy)] if copy else []))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

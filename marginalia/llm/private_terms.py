@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginalia.operators.sizing import bounded_broadcast
 from marginalia.session import materialize
 
 # A match can start only where the last one ended or where its first run of characters does.
@@ -31,9 +32,12 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-TERM = r"\p{L}[\p{L}\p{N}'-]{3,}"
+_LETTER = r"[\p{L}\p{N}'-]"
+# Short words are judged if they begin with a capital, as names do.
+TERM = rf"(?<!{_LETTER})(?:\p{{Lu}}{_LETTER}++|\p{{L}}{_LETTER}{{3,}}+)"
 
-NEAR = 60  # characters on each side of an entity
+NEAR = 60  # characters on each side of an entity, and the rest of the words cut there
+MAX_WORD = 100  # characters of a word looked at beyond that
 TEXTS = 3
 GENERALISE = 0.5
 REMOVE = 0.9
@@ -101,10 +105,14 @@ def revealing_terms(documents: DataFrame, neighbours: DataFrame, texts: int = TE
                 .agg(F.count("*").alias("both")).where(F.col("both") >= texts))
     together = materialize(together, "revealing-pairs")
     seen = neighbours.select("entity", "copy").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = documents.select("copy", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))))
-                             .alias("term"))
-    terms = (words.join(together.select("term").distinct(), "term", "left_semi")
-             .distinct().groupBy("term").agg(F.count("*").alias("n_term")))
+    # Of equal texts only the first row is read, and words are counted before they are joined.
+    repeated = (documents.groupBy("copy").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+                .select("copy", "first"))
+    different = (documents.join(bounded_broadcast(materialize(repeated, "repeated-texts")), "copy", "left")
+                 .where(F.col("first").isNull() | (F.col("first") == F.col("row"))))
+    words = different.select(F.explode(F.array_distinct(F.transform(
+        F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))).alias("term"))
+    terms = words.groupBy("term").agg(F.count("*").alias("n_term"))
     total = documents.select("copy").distinct().agg(F.count("*").alias("total"))
     known = F.log(F.col("total") / F.col("n_entity"))
     share = F.log(F.col("total") * F.col("both") / (F.col("n_entity") * F.greatest("n_term", "both"))) / known
@@ -116,11 +124,15 @@ def private_spans(documents: DataFrame, key: str = "doc_id", generalise: float =
     """``key``, ``row`` (names a row by key and text), ``base`` (patterns) and ``terms`` (revealing words)."""
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(key, text.alias("text"), F.xxhash64(key, "text").alias("row"), F.xxhash64(text).alias("copy"))
-    before_at = lambda x: F.greatest(x.start - NEAR, F.lit(0))
+    # The window reaches back to the start of a word, and on to the end of one.
+    whole = lambda start, size, edge: F.length(F.regexp_extract(F.substring("text", start, size), edge, 0))
+    cut = lambda x: F.greatest(x.start - NEAR, F.lit(0))
+    before_at = lambda x: cut(x) - whole(F.greatest(cut(x) - MAX_WORD, F.lit(0)) + 1, F.least(cut(x), F.lit(MAX_WORD)), rf"{_LETTER}+\z")
+    after = lambda x: NEAR + whole(x.end + 1 + NEAR, F.lit(MAX_WORD), rf"\A{_LETTER}+")
     near = F.transform("base", lambda x: F.struct(
         x.kind.alias("kind"), x.value.alias("value"), x.end.alias("end"), before_at(x).alias("before_at"),
         F.substring("text", before_at(x) + 1, x.start - before_at(x)).alias("before"),
-        F.substring("text", x.end + 1, F.lit(NEAR)).alias("after")))
+        F.substring("text", x.end + 1, after(x)).alias("after")))
     found = materialize(rows.withColumn("base", entities(F.col("text"))).select(key, "row", "copy", "base", near.alias("near")),
                         "private-spans")
     neighbours = _neighbours(found.where(F.size("near") > 0))

@@ -24,8 +24,9 @@ _BLANK[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 BYTE_CODE = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64)
-_STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_BACK = pow(_STEP, -1, 2**64)
+# Spans are hashed modulo two primes just below 2**31.  (Modulo a power of two, texts built from a
+# pattern and its reverse collide whatever the base.)
+_FIELDS = tuple((prime, step, pow(step, -1, prime)) for prime, step in ((2147483647, 1103527590), (2147483629, 826366246)))
 _powers = {}
 
 
@@ -38,22 +39,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
-    have = _powers.get(base)
+def _power(base: int, prime: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo ``prime``, kept between calls."""
+    have = _powers.get((base, prime))
     if have is None or len(have) < n:
-        size = max(n, SLICE_BYTES + 1)
-        have = np.full(size, base, np.uint64)
-        have[0] = 1
-        have = _powers[base] = np.multiply.accumulate(have)
+        have = np.ones(1, np.uint64)
+        while len(have) < max(n, SLICE_BYTES + 1):
+            have = np.r_[have, have * np.uint64(pow(base, len(have), prime)) % np.uint64(prime)]
+        _powers[base, prime] = have
     return have[:n]
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of codes[start:end] for each span, from one running polynomial sum."""
+    """A hash of codes[start:end] for each span, from running polynomial sums over both halves of the codes."""
+    out = np.zeros(len(starts), np.uint64)
     total = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * _power(_STEP, len(codes)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _power(_BACK, len(codes) + 1)[starts])
+    for half, (prime, step, back) in enumerate(_FIELDS):
+        p = np.uint64(prime)
+        part = (codes >> np.uint64(32 * half)) & np.uint64(0x7FFFFFFF)
+        np.cumsum(part * _power(step, prime, len(codes)) % p, out=total[1:])
+        found = (total[ends] - total[starts]) % p * _power(back, prime, len(codes) + 1)[starts] % p
+        out = out << np.uint64(32) | found
+    return mix(out)
 
 
 @dataclass
