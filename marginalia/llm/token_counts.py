@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginalia.llm.pieces import SPACE, Merges, load, model_path, scored_pieces
-from marginalia.llm.words import BYTE_CODE, slices, span_hashes
+from marginalia.llm.words import byte_hashes, slices
 
 NO_RANK = np.iinfo(np.int64).max
 CONTEXT_TOKENS = 4096
@@ -126,7 +126,7 @@ class Counter:
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         starts, ends = bounds[:-1], bounds[1:]
-        hashes, pick, which = np.unique(span_hashes(BYTE_CODE[data], starts, ends),
+        hashes, pick, which = np.unique(byte_hashes(data, starts, ends),
                                         return_index=True, return_inverse=True)
         total = np.r_[0, np.cumsum(self._tokens(hashes, data, starts[pick], ends[pick])[which])]
         return np.diff(total[np.searchsorted(starts, offsets)])

@@ -28,6 +28,8 @@ BYTE_CODE = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64)
 # pattern and its reverse collide whatever the base.)
 _FIELDS = tuple((prime, step, pow(step, -1, prime)) for prime, step in ((2147483647, 1103527590), (2147483629, 826366246)))
 _powers = {}
+SHORT_BYTES = 64
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -63,6 +65,26 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(out)
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span.  Short ones are read eight bytes at a time."""
+    sizes = ends - starts
+    out = mix(sizes.astype(np.uint64) + np.uint64(1))
+    long = sizes > SHORT_BYTES
+    if long.any():
+        out[long] = span_hashes(BYTE_CODE[data], starts[long], ends[long])
+    padded = np.r_[data, np.zeros(8, np.uint8)]
+    eights = np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))  # one at each place
+    left = np.flatnonzero(~long & (sizes > 0))
+    for at in range(0, SHORT_BYTES, 8):
+        inside = np.minimum(sizes[left] - at, 8)
+        out[left] = mix((out[left] ^ (eights[starts[left] + at] & _LOW_BYTES[inside])) + np.uint64(0x9E3779B97F4A7C15))
+        left = left[inside == 8]
+        left = left[sizes[left] > at + 8]
+        if not len(left):
+            break
+    return out
+
+
 @dataclass
 class Words:
     """Words of several texts.  ``data`` holds all bytes, ``offsets`` the texts' bounds in it."""
@@ -110,7 +132,7 @@ class Words:
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each span."""
-        return span_hashes(BYTE_CODE[self.data], starts, ends)
+        return byte_hashes(self.data, starts, ends)
 
     @cached_property
     def hashes(self) -> np.ndarray:
