@@ -1,43 +1,47 @@
 """Quality rules for documents: text statistics and n-gram perplexity.
 
-Perplexity comes from a modified Kneser-Ney model over words and word pairs, kept as a table
-by language and n-gram.  It grows with the corpus, and no task holds a language.  Texts are
-scored in chunks: each chunk's different n-grams are joined to the model, and the values found
-meet the chunk's texts again.
+Perplexity comes from a modified Kneser-Ney model over runs of up to six bytes, which see a
+word's spelling and the end of the word before it.  Spark counts the runs, and the model grows
+with the corpus.  It lies in shared storage as sorted arrays of runs and their values.  A task
+sorts the runs of a chunk of texts and reads through these arrays block by block, so that it
+never holds a language, and neither texts nor their runs are written.
 
-An n-gram counts once for each text that holds it, less one for the text that is judged, so no
+A run counts once for each text that holds it, less one for the text that is judged, so no
 text makes itself likely.  Of texts that are equal or nearly so, one counts: in the model, in
 the usual surprise of the language and in its spread.
 
-A document is judged by its mean surprise per word against the median of its language.  It may
+A document is judged by its mean surprise per byte against the median of its language.  It may
 differ by ``WIDTH`` times the spread in that language, or what chance allows a text of its
 length if that is more.  Text above the band is noise, text below it is repetitive or written by rote.
 
 Null texts count as empty; a null language is a language of its own.  Texts without words and
 languages with under ``TEXTS`` texts are judged by the other rules alone.  Repeated rows are
-kept and each is judged.
+kept and each is judged.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha1
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginalia.llm.similar_texts import ngram_sets
+from marginalia.llm.storage import filesystem
 from marginalia.llm.words import Words, covered, mix, slices
 from marginalia.operators.sizing import bounded_broadcast
 from marginalia.session import materialize
 
-WIDTH = 2.5  # standard deviations
-CHANCE = 2.0  # nats: least deviation of one word's surprise
+WIDTH = 3.0  # standard deviations
+CHANCE = 0.5  # nats: least deviation of one word's mean surprise per byte
 TEXTS = 20
-CHUNK_BYTES = 16 << 20
+LENGTH = 6  # bytes of the longest runs; a run and the number of its text share 64 bits
+CHUNK_BYTES = 16 << 20  # of texts that are scored together
+BLOCK = 1 << 20  # runs of the model that a task reads at once
+ROOM = 1 << 22  # runs that a task counts before it passes them on
 SKETCH = 16  # least hashes kept of each text
 AGREE = 6  # of them, in texts that count once
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -85,127 +89,135 @@ def text_statistics(words: Words, window: int = 5) -> dict[str, np.ndarray]:
 
 # --- texts and their copies ------------------------------------------------------------
 
-def _codes(langs: pa.Array) -> np.ndarray:
-    """A 64-bit code of each row's language."""
-    langs = langs.dictionary_encode()
-    codes = [int.from_bytes(sha1(x.encode()).digest()[:8], "little") for x in langs.dictionary.to_pylist()]
-    return np.array(codes, np.uint64)[langs.indices.to_numpy()]
-
-
-def _sketches(words: Words, codes: np.ndarray, window: int = 3) -> np.ndarray:
+def _sketches(words: Words, langs: np.ndarray, window: int = 3) -> np.ndarray:
     """For each text the least value of its word windows under ``SKETCH`` hash functions.
 
     Two texts agree in such a value with the probability that is their windows' overlap.
     """
     grams, bounds = ngram_sets(words, window)
     filled = np.flatnonzero(np.diff(bounds))
-    out = np.zeros((len(codes), SKETCH), np.uint64)
-    grams = grams ^ np.repeat(codes, np.diff(bounds))
+    out = np.zeros((len(langs), SKETCH), np.uint64)
+    grams = grams ^ np.repeat(langs.view(np.uint64), np.diff(bounds))
     for i in range(SKETCH if len(filled) else 0):
         out[filled, i] = np.minimum.reduceat(mix(grams + np.uint64(i * 0x9E3779B97F4A7C1)), bounds[filled])
     return out.view(np.int64)
 
 
-def described(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents with text statistics, a ``sketch`` and the ``chunk`` in which they are scored."""
+def sketches(texts: DataFrame) -> DataFrame:
+    """``name``, ``sketch`` and number of ``rows`` of each different text that has words."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, task = 0, TaskContext.get().partitionId() << 32
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in slices(batches, "text"):
-            numbers = text_statistics(words)
-            sketch = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * SKETCH),
-                                              pa.array(_sketches(words, _codes(rows.column(1))).ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, *(pa.array(numbers[c].astype(np.int64)) for c in _STATISTICS), sketch,
-                 pa.array(np.full(rows.num_rows, task + done // CHUNK_BYTES))],
-                names=[key, "lang", "text", *_STATISTICS, "sketch", "chunk"])
-            done += len(words.data)
+            filled = np.flatnonzero(words.counts)
+            values = _sketches(words, rows.column(1).to_numpy())[filled]
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1, dtype=np.int32) * SKETCH), pa.array(values.ravel()))
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(filled)), lists], names=["name", "sketch"])
 
-    rows = documents.select(key, F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    kind = rows.schema[key].dataType.simpleString()
-    found = rows.mapInArrow(describe, f"`{key}` {kind}, lang string, text string, "
-                            + ", ".join(f"{c} long" for c in _STATISTICS) + ", sketch array<long>, chunk long")
-    return found.withColumn("row", F.monotonically_increasing_id())
+    return (texts.select("name", "lang", "text").mapInArrow(sketch, "name long, sketch array<long>")
+            .groupBy("name").agg(F.first("sketch").alias("sketch"), F.count("*").alias("rows")))
 
 
 def copies(texts: DataFrame) -> DataFrame:
-    """``row`` of each text that largely repeats another one, which stands for both."""
-    values = texts.where("n_words > 0").select(
-        "row", F.struct(F.xxhash64("text").alias("text"), "row").alias("name"), F.posexplode("sketch").alias("at", "value"))
+    """``name`` of each sketched text that largely repeats another one, which stands for both."""
+    values = texts.select("name", F.posexplode("sketch").alias("at", "value"))
     shared = (values.groupBy("at", "value").agg(F.min("name").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("at", "value", F.col("first.row").alias("first")))
-    return (values.select("row", "at", "value").join(bounded_broadcast(shared), ["at", "value"])
-            .where(F.col("first") != F.col("row")).groupBy("row", "first").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= AGREE).select("row", F.lit(True).alias("copy")).distinct())
+              .where("n > 1").select("at", "value", "first"))
+    return (values.join(bounded_broadcast(shared), ["at", "value"]).where(F.col("first") != F.col("name"))
+            .groupBy("name", "first").agg(F.count("*").alias("n")).where(F.col("n") >= AGREE).select("name").distinct())
 
 
 # --- language model --------------------------------------------------------------------
 
-def _pairs(words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word and the one before it, hashed with the language; a text starts after its language's code."""
-    tail = mix(words.hashes ^ codes[words.text_of])
-    head = np.r_[np.uint64(0), tail[:-1]][:len(tail)]
-    first = words.first[:-1][words.counts > 0]
-    head[first] = codes[words.text_of[first]]
-    return head, tail
+def byte_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different runs of each text, in order, with their text and how often it holds them.
+
+    Each byte ends one run; before a text's first byte stand zeros.
+    """
+    texts = len(words.offsets) - 1
+    ends = np.arange(len(words.data)) + np.repeat((LENGTH - 1) * np.arange(1, texts + 1), np.diff(words.offsets)) + 8 - LENGTH
+    data = np.zeros(len(words.data) + (LENGTH - 1) * texts + 8 - LENGTH + 8, np.uint8)
+    data[ends] = words.data
+    runs = np.ndarray(len(data) - 7, np.dtype(">u8"), data, strides=(1,))[ends - 7].astype(np.uint64)
+    runs = runs << np.uint64(64 - 8 * LENGTH) | np.repeat(np.arange(texts, dtype=np.uint64), np.diff(words.offsets))
+    runs.sort()
+    first = _changes(runs)
+    times = np.diff(np.r_[first, len(runs)])
+    runs = runs[first]
+    return (runs >> np.uint64(64 - 8 * LENGTH)).view(np.int64), (runs & np.uint64((1 << 64 - 8 * LENGTH) - 1)).astype(np.uint16), times
+
 
+def _changes(x: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    return np.flatnonzero(np.r_[True, x[1:] != x[:-1]]) if len(x) else np.zeros(0, np.int64)
 
-def _name(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
-    return mix(head + np.uint64(0x632BE59BD9B4E019)) ^ tail
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches short enough for the texts' numbers in :func:`byte_runs`."""
+    most = 1 << 64 - 8 * LENGTH
+    for batch in batches:
+        yield from (batch.slice(at, most) for at in range(0, batch.num_rows, most))
 
-def chunk_ngrams(texts: DataFrame) -> DataFrame:
-    """``chunk``, ``lang``, ``head``, ``tail`` and ``n``, the number of texts other than copies that
-    hold the n-gram, for each chunk.  ``head`` is 0 for single words."""
 
-    def total(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        head, tail, lang, n = (np.concatenate(x) for x in zip(*parts, strict=True))
-        _, at, which = np.unique(_name(head, tail), return_index=True, return_inverse=True)
-        return head[at], tail[at], lang[at], np.bincount(which, n, len(at)).astype(np.int64)
+def run_counts(texts: DataFrame) -> DataFrame:
+    """``lang``, ``run`` and ``n``, the number of texts other than copies that hold the run."""
+
+    def total(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        runs, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(runs, kind="stable")
+        runs = runs[order]
+        first = _changes(runs)
+        return runs[first], np.add.reduceat(n[order], first)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[str, int] = {}
-        parts: list[tuple[np.ndarray, ...]] = []
-        chunk = None
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
 
         def rows() -> Iterator[pa.RecordBatch]:
-            head, tail, lang, n = total(parts)
-            langs = pa.array(list(names), pa.string())
-            for at in range(0, len(n), 1 << 18):
-                part = slice(at, at + (1 << 18))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n[part]), chunk)), langs.take(pa.array(lang[part])),
-                     pa.array(head[part].view(np.int64)), pa.array(tail[part].view(np.int64)), pa.array(n[part])],
-                    names=["chunk", "lang", "head", "tail", "n"])
-
-        for batch, words in slices(batches, "text"):
-            chunks = batch.column(0).to_numpy()
-            codes = _codes(batch.column(1))
-            lang = np.array([names.setdefault(x, len(names)) for x in batch.column(1).to_pylist()], np.int32)
-            fresh = ~batch.column(3).to_numpy(zero_copy_only=False)
-            head, tail = _pairs(words, codes)
-            text = words.text_of
-            filled = np.flatnonzero(words.counts)
-            head, tail, text = (np.r_[head, np.zeros(len(tail) + len(filled), np.uint64)],
-                                np.r_[tail, tail, codes[filled]], np.r_[text, text, filled])
-            _, at = np.unique(mix(_name(head, tail)) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
-            for c in np.unique(chunks):
-                if chunk is not None and c != chunk and parts:
+            for lang, parts in held.items():
+                runs, n = total(parts)
+                for at in range(0, len(runs), 1 << 18):
+                    part = slice(at, at + (1 << 18))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(n[part]), lang)), pa.array(runs[part]), pa.array(n[part])], names=["lang", "run", "n"])
+            held.clear()
+
+        size = 0
+        for batch, words in slices(_numbered(batches), "text"):
+            langs = batch.column(0).to_numpy()
+            counts = (~batch.column(2).to_numpy(zero_copy_only=False)).astype(np.int64)
+            runs, text, _ = byte_runs(words)
+            for lang in np.unique(langs):
+                mine = (langs == lang)[text]
+                if mine.any():
+                    found = total([(runs[mine], counts[text[mine]])])
+                    held.setdefault(int(lang), []).append(found)
+                    size += len(found[0])
+            if size > ROOM:
+                held = {lang: [total(parts)] for lang, parts in held.items()}
+                size = sum(len(parts[0][0]) for parts in held.values())
+                if size > ROOM // 2:
                     yield from rows()
-                    parts = []
-                chunk = c
-                mine = at[chunks[text[at]] == c]
-                if len(mine):
-                    parts.append((head[mine], tail[mine], lang[text[mine]], fresh[text[mine]]))
-        if parts:
-            yield from rows()
+                    size = 0
+        yield from rows()
+
+    return (texts.select("lang", "text", "copy").mapInArrow(count, "lang long, run long, n long")
+            .groupBy("lang", "run").agg(F.sum("n").alias("n")))
 
-    return (texts.select("chunk", "lang", "text", "copy")
-            .mapInArrow(count, "chunk long, lang string, head long, tail long, n long"))
 
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``lang``, ``run`` and ``value``, the log probability of each run's last byte after the others.
 
-def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``counts`` with the part ``cut`` off each count n, and per language the share that is ``left``."""
+    ``counts`` has ``lang``, ``run`` and ``n``.  These are interpolated modified Kneser-Ney
+    estimates: a shorter run counts once for each byte met before it.  Runs with n = 0 get the
+    value of a run that was not seen.
+    """
+    levels = [counts.select("lang", F.lit(LENGTH).alias("length"), "run", "n")]
+    for length in range(LENGTH - 1, 0, -1):
+        run = F.col("run").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("run")
+        levels.append(levels[-1].groupBy("lang", run).agg(F.count_if(F.col("n") > 0).alias("n"))
+                      .select("lang", F.lit(length).alias("length"), "run", "n"))
+    table = levels[0]
+    for level in levels[1:]:
+        table = table.union(level)
     ones, twos, threes, fours = (F.count_if(F.col("n") == i) for i in (1, 2, 3, 4))
     share = ones / F.greatest(ones + 2 * twos, F.lit(1))
 
@@ -213,89 +225,87 @@ def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         rule = F.when((more > 0) & (fewer > 0), i - (i + 1) * share * more / fewer).otherwise(F.lit(0.5))
         return F.greatest(F.lit(0.1), F.least(rule, F.lit(i - 0.1)))
 
-    discounts = bounded_broadcast(counts.groupBy("lang").agg(
-        discount(1, twos, ones).alias("d1"), discount(2, threes, twos).alias("d2"), discount(3, fours, threes).alias("d3")))
-    cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    counts = counts.join(discounts, "lang").withColumn("cut", cut).drop("d1", "d2", "d3")
-    left = counts.groupBy("lang").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"),
-                                      F.count("*").alias("kinds"))
-    return counts, left
-
-
-def kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Interpolated modified Kneser-Ney estimates from the number of texts ``n`` of each n-gram.
-
-    First ``head``, ``tail``, ``value`` (log probability of the tail) and ``back`` (of single words:
-    log weight of backing off after it); then ``lang`` and ``unseen``, the log probability of a new word.
-    """
-    pairs = counts.where("head != 0")
-    # A word's count is that of the different words before it.  Of those met in one text only,
-    # the text that is judged has its share, and they are left out with it.
-    before = pairs.groupBy("lang", "tail").agg(F.count_if(F.col("n") > 1).alias("many"), F.count_if(F.col("n") == 1).alias("once"))
-    others = F.round(F.col("many") + F.col("once") * (1 - 1 / F.col("n"))).cast("long")
-    words = (counts.where("head = 0 and n > 0").join(before, ["lang", "tail"])
-             .select("lang", "tail", others.alias("n")).where("n > 0"))
-    words, left = _discounted(materialize(words, "word-counts"))
-    left = materialize(left.withColumn("new", F.col("left") / (F.col("kinds") + 1)), "new-words")
-    words = words.join(bounded_broadcast(left), "lang").select(
-        "tail", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("new")).alias("p"))
-    pairs = _discounted(pairs.where("n > 1").withColumn("n", F.col("n") - 1))[0]
-    after = pairs.groupBy("head").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
-    below = words.withColumnRenamed("p", "below")
-    seen = (pairs.join(after, "head").join(below, "tail").select(
-        "head", "tail", F.log((F.col("n") - F.col("cut")) / F.col("total") + F.col("left") * F.col("below")).alias("value"),
-        F.lit(None).cast("double").alias("back")))
-    single = words.join(after.withColumnRenamed("head", "tail"), "tail", "full").select(
-        F.lit(0).cast("long").alias("head"), "tail", F.log("p").alias("value"), F.log("left").alias("back"))
-    return seen.union(single), left.select("lang", F.log("new").alias("unseen"))
+    # Six rows a language.
+    discounts = bounded_broadcast(materialize(table.groupBy("lang", "length").agg(
+        discount(1, twos, ones).alias("d1"), discount(2, threes, twos).alias("d2"), discount(3, fours, threes).alias("d3")), "discounts"))
+    cut = (F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
+    below = None
+    for length, level in enumerate(reversed(levels), 1):
+        after = Window.partitionBy("lang", F.shiftright("run", 8))
+        level = (level.join(discounts, ["lang", "length"]).withColumn("cut", cut)
+                 .select("lang", "run", (F.col("n") - F.col("cut")).alias("sure"), F.sum("n").over(after).alias("total"),
+                         F.sum("cut").over(after).alias("left")))
+        if below is None:
+            level = level.withColumn("below", F.lit(1 / 256))
+        else:
+            level = (level.withColumn("end", F.col("run").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1)))
+                     .join(below.select("lang", F.col("run").alias("end"), F.col("p").alias("below")), ["lang", "end"]))
+        p = F.when(F.col("total") > 0, (F.col("sure") + F.col("left") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
+        below = level.select("lang", "run", p.alias("p"))
+    return below.select("lang", "run", F.log("p").cast("float").alias("value"))
+
+
+def language_model(texts: DataFrame) -> list[str]:
+    """Paths of the model's sorted arrays in shared storage."""
+    counts = materialize(run_counts(texts), "run-counts")
+    # The text that is judged is one of those that hold its runs.
+    model = kneser_ney(counts.withColumn("n", F.greatest(F.col("n") - 1, F.lit(0))))
+    return materialize(model.repartitionByRange("lang", "run").sortWithinPartitions("lang", "run"), "language-model").inputFiles()
 
 
 # --- verdicts --------------------------------------------------------------------------
 
-def text_scores(texts: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key``, ``lang``, ``copy``, the text statistics and ``surprise`` (mean, in nats per word) of each text."""
-    ngrams = materialize(chunk_ngrams(texts), "chunk-ngrams")
-    counts = materialize(ngrams.groupBy("lang", "head", "tail").agg(F.sum("n").alias("n")).where("n > 0"), "ngram-counts")
-    model, new = kneser_ney(counts)
-    values = ngrams.select("chunk", "head", "tail").join(model, ["head", "tail"]).select("chunk", "head", "tail", "value", "back")
-    columns = [key, "lang", "copy", *_STATISTICS]
-
-    def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(keys):
-            return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return keys[at] == wanted, at
-
-    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        head, tail = (found[c].to_numpy().view(np.uint64) for c in ("head", "tail"))
-        name = np.where(head == 0, tail, _name(head, tail))
-        value, back = (found[c].to_numpy() for c in ("value", "back"))
-        tables = []
-        for mine in (head == 0, head != 0):
-            order = np.flatnonzero(mine)
-            order = order[np.argsort(name[order])]
-            tables.append((name[order], value[order], back[order]))
-        (single, p, weight), (pair, p_pair, _) = tables
-        out = []
-        for batch, words in slices(rows.to_batches(), "text"):
-            head, tail = _pairs(words, _codes(batch.column("lang")))
-            log_p = batch.column("unseen").to_numpy(zero_copy_only=False)[words.text_of]
-            for keys, numbers, wanted, add in ((single, p, tail, False), (single, weight, head, True),
-                                               (pair, p_pair, _name(head, tail), False)):
-                known, at = find(keys, wanted)
-                known[known] = ~np.isnan(numbers[at[known]])
-                log_p[known] = numbers[at[known]] + (log_p[known] if add else 0)
-            n = words.counts
-            total = np.bincount(words.text_of, log_p, len(n))
-            out.append(pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(-total / np.maximum(n, 1), mask=(n == 0) | np.isnan(total))],
-                names=[*columns, "surprise"]))
-        return pa.Table.from_batches(out, None if out else rows.select(columns).schema.append(pa.field("surprise", pa.float64())))
-
-    rows = texts.join(bounded_broadcast(new), "lang", "left").select(*columns, "text", "unseen", "chunk")
+def _blocks(paths: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Language, runs and values of each block of the model."""
+    for path in paths:
+        files, place = filesystem(path)
+        with files.open_input_file(place) as file:
+            for batch in pq.ParquetFile(file).iter_batches(BLOCK, columns=["lang", "run", "value"]):
+                langs, runs, values = (c.to_numpy() for c in batch.columns)
+                bounds = _changes(langs)
+                for at, to in zip(bounds, np.r_[bounds[1:], len(langs)], strict=True):
+                    yield int(langs[at]), runs[at:to], values[at:to]
+
+
+def text_scores(texts: DataFrame, model: list[str], key: str = "doc_id") -> DataFrame:
+    """``key``, ``name``, ``lang``, the text statistics and ``surprise`` (mean, in nats per byte) of each text."""
+
+    def scored(chunk: list[tuple]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros(rows.num_rows) for rows, *_ in chunk]
+        for lang, keys, values in _blocks(model):
+            for total, (*_, runs) in zip(totals, chunk, strict=True):
+                if lang in runs:
+                    run, text, times = runs[lang]
+                    mine = slice(*np.searchsorted(run, [keys[0], keys[-1] + 1]))
+                    found = values[np.searchsorted(keys, run[mine])]
+                    total += np.bincount(text[mine], found * times[mine], len(total))
+        for total, (rows, sizes, numbers, _) in zip(totals, chunk, strict=True):
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns[:3], *(pa.array(numbers[c].astype(np.int64)) for c in _STATISTICS),
+                 pa.array(-total / np.maximum(sizes, 1), mask=numbers["n_words"] == 0)],
+                names=[key, "name", "lang", *_STATISTICS, "surprise"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for rows, words in slices(_numbered(batches), "text"):
+            langs = rows.column(2).to_numpy()
+            run, text, times = byte_runs(words)
+            runs = {}
+            for lang in np.unique(langs):
+                mine = (langs == lang)[text]
+                runs[int(lang)] = run[mine], text[mine], times[mine].astype(np.float32)
+            chunk.append((rows.select([key, "name", "lang"]), np.diff(words.offsets), text_statistics(words), runs))
+            size += len(words.data)
+            if size >= CHUNK_BYTES:
+                yield from scored(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield from scored(chunk)
+
+    rows = texts.select(key, "name", "lang", "text")
     kind = rows.schema[key].dataType.simpleString()
-    return rows.groupBy("chunk").cogroup(values.groupBy("chunk")).applyInArrow(
-        score, f"`{key}` {kind}, lang string, copy boolean, " + ", ".join(f"{c} long" for c in _STATISTICS) + ", surprise double")
+    return rows.mapInArrow(score, f"`{key}` {kind}, name long, lang long, "
+                           + ", ".join(f"{c} long" for c in _STATISTICS) + ", surprise double")
 
 
 def judge(documents: DataFrame, width: float = WIDTH, key: str = "doc_id") -> DataFrame:
@@ -305,13 +315,17 @@ def judge(documents: DataFrame, width: float = WIDTH, key: str = "doc_id") -> Da
     windows.  ``kept``: the document passes that rule and its perplexity lies in the band
     ``lower``..``upper`` of its language and length.
     """
-    texts = materialize(described(documents, key), "described-texts")
-    repeated = materialize(copies(texts), "copies")
-    texts = (texts.drop("sketch").join(bounded_broadcast(repeated), "row", "left")
-             .withColumn("copy", F.coalesce("copy", F.lit(False))))
+    texts = (documents.select(key, F.xxhash64("lang").alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("name", F.xxhash64("lang", "text")))
+    sketched = materialize(sketches(texts), "text-sketches")
+    near = bounded_broadcast(materialize(copies(sketched), "copies"))
+    repeated = bounded_broadcast(sketched.where("rows > 1").select("name"))
+    different = texts.join(repeated, "name", "left_anti").unionByName(
+        texts.join(repeated, "name", "left_semi").dropDuplicates(["name"]))
+    marked = different.join(near.withColumn("copy", F.lit(True)), "name", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    scores = materialize(text_scores(texts, key).withColumn("base_failed", failed), "text-scores")
-    typical = scores.where(~F.col("copy") & ~F.col("base_failed"))
+    scores = materialize(text_scores(texts, language_model(marked), key).withColumn("base_failed", failed), "text-scores")
+    typical = scores.where(~F.col("base_failed")).join(near, "name", "left_anti").dropDuplicates(["name"])
     usual = materialize(typical.groupBy("lang").agg(F.percentile_approx("surprise", 0.5, 1000).alias("usual"),
                                                     F.percentile_approx("n_words", 0.5, 1000).alias("length"),
                                                     F.count("*").alias("texts")).where(F.col("texts") >= TEXTS), "usual-surprise")
