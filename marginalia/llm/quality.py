@@ -39,8 +39,8 @@ WIDTH = 3.0  # standard deviations
 CHANCE = 0.5  # nats: least deviation of one word's mean surprise per byte
 TEXTS = 20
 LENGTH = 6  # bytes of the longest runs; a run and the number of its text share 64 bits
-CHUNK_BYTES = 16 << 20  # of texts that are scored together
-BLOCK = 1 << 20  # runs of the model that a task reads at once
+CHUNK_BYTES = 8 << 20  # of texts that are scored together
+BLOCK = 1 << 19  # runs of the model that a task reads at once
 ROOM = 1 << 22  # runs that a task counts before it passes them on
 SKETCH = 16  # least hashes kept of each text
 AGREE = 6  # of them, in texts that count once
@@ -180,7 +180,7 @@ def run_counts(texts: DataFrame) -> DataFrame:
                         [pa.array(np.full(len(n[part]), lang)), pa.array(runs[part]), pa.array(n[part])], names=["lang", "run", "n"])
             held.clear()
 
-        size = 0
+        size = merged = 0
         for batch, words in slices(_numbered(batches), "text"):
             langs = batch.column(0).to_numpy()
             counts = (~batch.column(2).to_numpy(zero_copy_only=False)).astype(np.int64)
@@ -191,12 +191,13 @@ def run_counts(texts: DataFrame) -> DataFrame:
                     found = total([(runs[mine], counts[text[mine]])])
                     held.setdefault(int(lang), []).append(found)
                     size += len(found[0])
-            if size > ROOM:
-                held = {lang: [total(parts)] for lang, parts in held.items()}
-                size = sum(len(parts[0][0]) for parts in held.values())
-                if size > ROOM // 2:
+            if size > merged + ROOM // 4:
+                for lang, parts in held.items():
+                    held[lang] = [total(parts)]
+                size = merged = sum(len(parts[0][0]) for parts in held.values())
+                if size > ROOM:
                     yield from rows()
-                    size = 0
+                    size = merged = 0
         yield from rows()
 
     return (texts.select("lang", "text", "copy").mapInArrow(count, "lang long, run long, n long")
