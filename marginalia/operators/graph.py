@@ -41,14 +41,21 @@ def coauthor_pair_counts(pubs: DataFrame) -> DataFrame:
     return coauthor_pairs(pubs).groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("n_papers"))
 
 
+def coauthor_links(pubs: DataFrame) -> DataFrame:
+    """``(a, b)``, each pair of co-authors once, as 64-bit hashes of their names: a third of the
+    bytes that the names take in a shuffle."""
+    ids = pubs.select(F.transform(distinct_names(), lambda a: F.xxhash64(a)).alias("ids")).where(F.size("ids") >= 2)
+    each = ids.select("ids", F.posexplode("ids").alias("i", "a"))
+    return each.select("a", F.explode(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("b")).distinct()
+
+
 def author_coauthor_degree(pubs: DataFrame) -> DataFrame:
     """``(author, n_papers, n_coauthors)`` for every distinct name."""
     papers = (pubs.select(F.explode(distinct_names()).alias("author"))
-              .groupBy("author").agg(F.count(F.lit(1)).alias("n_papers")))
-    pairs = coauthor_pairs(pubs).distinct()
-    both = pairs.select(F.col("author_a").alias("author")).unionAll(pairs.select(F.col("author_b").alias("author")))
-    degree = both.groupBy("author").agg(F.count(F.lit(1)).alias("n_coauthors"))
-    return (papers.join(degree, "author", "left")
+              .groupBy("author").agg(F.count(F.lit(1)).alias("n_papers")).withColumn("id", F.xxhash64("author")))
+    degree = (coauthor_links(pubs).select(F.explode(F.array("a", "b")).alias("id"))
+              .groupBy("id").agg(F.count(F.lit(1)).alias("n_coauthors")))
+    return (papers.join(degree, "id", "left")
             .select("author", "n_papers", F.coalesce("n_coauthors", F.lit(0)).alias("n_coauthors")))
 
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict, deque
 import duckdb
 import pytest
 
+from marginalia.operators.graph import coauthor_links
 from marginalia.plans import graph, logs
 from marginalia.plans.bibliography import VENUE_FILTER_SQL
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -141,3 +142,9 @@ def test_heavy_hitter_summary_bound_on_skewed_input(spark):
     exact = Counter(r[0] for r in rows)
     for name in got:
         assert exact[name] >= 0.006 * total
+
+
+def test_coauthor_links_are_pairs_of_numbers(spark):
+    pubs = spark.createDataFrame([(["b", "a", None, "a"],), (["a", "b", "c"],), (["c"],), (None,)], "author array<string>")
+    links = coauthor_links(pubs)
+    assert links.dtypes == [("a", "bigint"), ("b", "bigint")] and links.count() == 3
