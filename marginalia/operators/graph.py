@@ -197,9 +197,12 @@ def author_namesakes(pubs: DataFrame) -> DataFrame:
     papers = entries.groupBy("pub_id").agg(F.collect_set("author").alias("names"))
     mine = papers.select("pub_id", "names", F.explode("names").alias("author"))
     node = F.xxhash64("author", "pub_id")
-    # A publication under a name is linked to that name's ties: one node for each other name.
-    ties = mine.select("author", node.alias("u"), F.explode("names").alias("other")).where(F.col("other") != F.col("author"))
-    people = connected_components(ties.select("u", F.xxhash64("author", "other", F.lit("tie")).alias("v")))
+    # Publications with the same other name are linked to the least of them.  Most pairs of names
+    # write together once, and then there is nothing to link.
+    ties = (mine.select("author", node.alias("u"), F.explode("names").alias("other")).where(F.col("other") != F.col("author"))
+            .select("u", F.xxhash64("author", "other").alias("tie")))
+    links = ties.withColumn("v", F.min("u").over(Window.partitionBy("tie"))).where(F.col("u") != F.col("v"))
+    people = connected_components(links.select("u", "v"))
     found = (mine.select("author", "pub_id", node.alias("node")).join(people, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     first = found.groupBy("component").agg(F.min("pub_id").alias("person"))

@@ -42,3 +42,14 @@ def test_namesakes(spark):
     assert {k: v for k, v in got.items() if k[0] != "Ann"} == {
         ("Bo", "p1"): "p1", ("Bo", "p2"): "p1", ("Bo", "p6"): "p6", ("Cy", "p2"): "p2", ("Cy", "p3"): "p2",
         ("Di", "p4"): "p4", ("Di", "p6"): "p6"}
+
+
+def test_names_that_write_together_once_link_no_publications(spark, monkeypatch):
+    papers = [("p1", ["Ann", "Bo", "Cy"]), ("p2", ["Ann", "Di"]), ("p3", ["Bo", "Di", "Ed"]), ("p4", ["Ann", "Bo"])]
+    linked = []
+    components = graph_operators.connected_components
+    monkeypatch.setattr(graph_operators, "connected_components", lambda edges: linked.append(edges.count()) or components(edges))
+    got = {(r.author, r.pub_id): r.person for r in
+           graph_operators.author_namesakes(spark.createDataFrame(papers, "pub_id string, author array<string>")).collect()}
+    assert linked == [2]  # p1 and p4, once for Ann and once for Bo
+    assert (got["Ann", "p4"], got["Bo", "p4"], got["Ann", "p2"], got["Di", "p3"]) == ("p1", "p1", "p2", "p3")
