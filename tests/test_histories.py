@@ -1,5 +1,9 @@
 """Cell histories, loads beside a baseline, clustering and namesakes."""
 
+import random
+from collections import defaultdict
+from itertools import combinations
+
 import pytest
 
 from marginalia.operators import cells as cell_operators
@@ -53,3 +57,16 @@ def test_names_that_write_together_once_link_no_publications(spark, monkeypatch)
            graph_operators.author_namesakes(spark.createDataFrame(papers, "pub_id string, author array<string>")).collect()}
     assert linked == [2]  # p1 and p4, once for Ann and once for Bo
     assert (got["Ann", "p4"], got["Bo", "p4"], got["Ann", "p2"], got["Di", "p3"]) == ("p1", "p1", "p2", "p3")
+
+
+def test_triangles_are_found_across_parts(spark):
+    """The papers are made up for this test; their pairs fill several parts."""
+    rng = random.Random(5)
+    papers = [sorted(rng.sample([f"n{i}" for i in range(60)], rng.randint(1, 6))) for _ in range(120)]
+    near = defaultdict(set)
+    for paper in papers:
+        for a in paper:
+            near[a] |= set(paper) - {a}
+    found = graph_operators.author_clustering(spark.createDataFrame([(p,) for p in papers], "author array<string>"), pairs_at_once=70)
+    got = {r.author: (r.n_coauthors, r.n_triangles) for r in found.collect()}
+    assert got == {a: (len(near[a]), sum(y in near[x] for x, y in combinations(near[a], 2))) for a in {a for p in papers for a in p}}
