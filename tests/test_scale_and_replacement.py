@@ -1,5 +1,7 @@
 """Answers that must not depend on a table's size, and outputs that replace earlier ones."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from marginalia.functions.cells import ascii_decimal
@@ -8,6 +10,7 @@ from marginalia.functions.uptime import is_sample
 from marginalia.operators import graph, logs
 from marginalia.operators.lookups import author_match
 from marginalia.operators.requests import RequestAnswers
+from marginalia.session import materialize
 from marginalia.sources import bulk, reports
 from marginalia.sources.catalog import read_table
 
@@ -59,3 +62,17 @@ def test_pairs_of_a_paper_with_many_authors(spark):
     assert graph.coauthor_pairs(paper).count() == 3000 * 2999 // 2
     chain = spark.range(300).select(F.array(F.col("id").cast("string"), (F.col("id") + 1).cast("string")).alias("author"))
     assert graph.coauthor_components(chain).select("component", "component_size").distinct().collect() == [("0", 301)]
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    def files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in found.split("\n") if "/shuffle_" in name}
+
+    before = files()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert materialize(counts, "counts").select("k").collect()
+    deadline = time.time() + 10
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - before
