@@ -1,11 +1,15 @@
 """Standing, communities and duplicate entries, against plain Python on small tables."""
 
+import random
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from marginalia.operators.duplicates import duplicate_papers
 from marginalia.operators.standing import author_pagerank, coauthor_communities
 from marginalia.plans import graph as plans
+from marginalia.session import _written
 
 from tests.compare import assert_same_rows
 
@@ -95,3 +99,27 @@ def test_duplicates_by_hand(spark):
 
 def test_duplicates_match_the_reference_sql(spark, sf01):
     assert_same_rows(plans.duplicate_papers(spark, sf01), plans.DUPLICATE_PAPERS_SQL, sf01)
+
+
+@pytest.mark.parametrize("similarity", [0.2, 0.5, 0.8, 1.0])
+def test_duplicates_equal_a_comparison_of_all(spark, similarity):
+    rng = random.Random(5)
+    titles = [" ".join(rng.choices("abcdefgh", k=rng.randrange(1, 12))) for _ in range(60)]
+    rows = [(str(i), title, rng.choices(["Ann", "Bo", "Cy", None], k=2)) for i, title in enumerate(titles)]
+    want = set()
+    for one, two in combinations(rows, 2):
+        a, b = set(one[1].split()), set(two[1].split())
+        if len(a & b) / len(a | b) >= similarity and set(one[2]) & set(two[2]) - {None}:
+            want.add(tuple(sorted((one[0], two[0]))))
+    got = duplicate_papers(spark.createDataFrame(rows, SCHEMA), similarity)
+    assert {(r.pub_id_a, r.pub_id_b) for r in got.collect()} == want
+
+
+def test_few_words_and_a_common_author_bring_few_entries_together(spark):
+    """One author on all entries, whose titles are drawn from 60 words: each word is in hundreds of them."""
+    rng = random.Random(6)
+    rows = [(str(i), " ".join(rng.sample([f"w{n}" for n in range(60)], 10)), ["Ann"]) for i in range(3000)]
+    before = len(_written)
+    duplicate_papers(spark.createDataFrame(rows, SCHEMA))
+    pairs = [path for path in _written[before:] if "duplicates-pairs" in path]
+    assert len(pairs) == 1 and spark.read.parquet(*pairs).count() < len(rows) ** 2 / 2 / 50
