@@ -1,3 +1,6 @@
+import time
+from pathlib import Path
+
 import pytest
 
 from marginalia.plans import cells, logs
@@ -99,3 +102,13 @@ def test_log_checksums_span_batches():
     got = pd.concat(_digests(iter(batches)))
     md5 = lambda text: hashlib.md5(text.encode()).hexdigest()
     assert list(got.itertuples(index=False, name=None)) == [("a", md5("1\n")), ("b", md5("é\n\n")), ("c", md5("3\n"))]
+
+
+def test_log_names_come_quickly_from_long_paths(spark, scratch):
+    folder = Path(scratch, *["d" * 200] * 12)
+    folder.mkdir(parents=True)
+    (folder / "wrk-0001-20230101.old.log").write_text("a line\n" * 50_000)
+    began = time.monotonic()
+    got = logs.raw_log_lines(spark, str(folder)).groupBy("log_id").count().collect()
+    assert [tuple(r) for r in got] == [("wrk-0001-20230101.old", 50_000)]
+    assert time.monotonic() - began < 60
